@@ -22,6 +22,18 @@ def with_event_key(events: DataFrame) -> DataFrame:
         "event_key", event_key("source", "byte_offset", "install_id", "doc_id"))
 
 
+def _dedup_keys() -> list:
+    pos = is_positioned("source", "byte_offset", "install_id")
+    return [F.when(pos, F.col("source")), F.when(pos, F.col("byte_offset")),
+            F.when(pos, F.col("install_id")), F.when(~pos, F.col("doc_id"))]
+
+
+def copy_rank(events: DataFrame) -> DataFrame:
+    """Add ``_copy_rank``: 1 for the copy that dedup keeps, 2.. for later copies."""
+    order = Window.partitionBy(*_dedup_keys()).orderBy(*FIRST_COPY_ORDER)
+    return events.withColumn("_copy_rank", F.row_number().over(order))
+
+
 def _first_per_group(events: DataFrame, keys: list) -> DataFrame:
     # row_number() == 1 lets Spark insert a partial group limit before the
     # shuffle, so every map task sends at most one row per key: a hot key is
@@ -37,10 +49,7 @@ def dedup_events(events: DataFrame) -> DataFrame:
     Positioned rows group on (source, byte_offset, install_id); every
     unpositioned row is its own group. Idempotent.
     """
-    pos = is_positioned("source", "byte_offset", "install_id")
-    keys = [F.when(pos, F.col("source")), F.when(pos, F.col("byte_offset")),
-            F.when(pos, F.col("install_id")), F.when(~pos, F.col("doc_id"))]
-    return _first_per_group(events, keys)
+    return _first_per_group(events, _dedup_keys())
 
 
 def dedup_by_position(events: DataFrame) -> DataFrame:

@@ -39,18 +39,45 @@ def value_first(value: Column) -> Column:
     return F.when(is_json_array(value), first)
 
 
-def document_layout(docs: DataFrame) -> DataFrame:
+def has_path(df_schema, path: str) -> bool:
+    """Does the (nested) schema hold the dotted path?"""
+    current = df_schema
+    for p in path.split("."):
+        names = getattr(current, "names", None)
+        if names is None or p not in names:
+            return False
+        current = current[p].dataType
+    return True
+
+
+ENVELOPE_TYPES = {"doc_id": "bigint", "ingest_ts": "timestamp", "source": "string",
+                  "byte_offset": "bigint", "input_type": "string"}
+
+
+def document_layout(docs: DataFrame, present_only: bool = False) -> DataFrame:
     """Stored documents with one column per leaf, values unchanged.
 
     The modifier list becomes compact JSON array text; ``value`` stays as
-    stored, JSON-array text included. A NULL struct gives NULL leaves.
+    stored, JSON-array text included. A NULL struct gives NULL leaves. A
+    field the input lacks (a store day that never saw it) is NULL, or left
+    out with ``present_only``.
     """
-    cols = [F.col(c) for c in schema.DOCUMENT_ENVELOPE]
+    cols = []
+    for c in schema.DOCUMENT_ENVELOPE:
+        if c in docs.columns:
+            cols.append(F.col(c))
+        elif not present_only:
+            cols.append(F.lit(None).cast(ENVELOPE_TYPES[c]).alias(c))
     for path in schema.DOCUMENT_LEAF_PATHS:
-        c = leaf(path)
-        if path == "json.data.modifierKeys":
-            c = F.to_json(c)
-        cols.append(c.alias(schema.flat_name(path)))
+        if has_path(docs.schema, path):
+            c = leaf(path)
+            if path == "json.data.modifierKeys":
+                c = F.to_json(c)
+        elif present_only:
+            continue
+        else:
+            c = F.lit(None)
+        cols.append(c.cast("string").alias(schema.flat_name(path)))
     return docs.select(*cols)
 
 
@@ -100,18 +127,9 @@ def drop_fields(docs: DataFrame, paths: list[str] | None = None) -> DataFrame:
             if parts[0] in out.columns:
                 out = out.drop(parts[0])
             continue
-        if not _has_path(out.schema, parts):
+        if not has_path(out.schema, path):
             continue
         top = parts[0]
         out = out.withColumn(top, F.col(top).dropFields(".".join(parts[1:])))
     return out
 
-
-def _has_path(struct_type, parts: list[str]) -> bool:
-    current = struct_type
-    for p in parts:
-        names = getattr(current, "names", None)
-        if names is None or p not in names:
-            return False
-        current = current[p].dataType
-    return True

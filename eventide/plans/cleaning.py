@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventide.operators.dedup import dedup_events, with_event_key
 from eventide.operators.enrich import best_session, session_user_keys
 from eventide.operators.normalize import normalize_events, upgrade_user_keys
+from eventide.operators.ordering import by_event_time
 from eventide.operators.profiles import installation_profiles
 from eventide.operators.sessions import DEFAULT_BUCKET_MS, build_sessions
 from eventide.schema import TELEMETRY_COLUMNS
@@ -73,12 +74,8 @@ def apply_enrichment(events: DataFrame, changes: DataFrame) -> DataFrame:
             .drop("assigned", "session_key"))
 
 
-def sort_by_time(events: DataFrame) -> DataFrame:
-    """Ascending numeric event time, NULLs first, then ``doc_id``."""
-    return events.orderBy(F.col("event_ms").asc_nulls_first(), F.col("doc_id").asc())
-
-
-def clean_events(deduped: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> CleanResult:
+def clean_events(deduped: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
+                 ordered: bool = True) -> CleanResult:
     """The cleaner over deduplicated, normalised events (with ``event_key``).
 
     ``deduped`` feeds several branches; pass a materialised table.
@@ -86,29 +83,10 @@ def clean_events(deduped: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> Clea
     sessions = build_sessions(deduped, bucket_ms)
     installations = installation_profiles(deduped)
     upgraded = upgrade_user_keys(deduped)
-    telemetry = apply_enrichment(upgraded, enrichment(upgraded, sessions, bucket_ms))
-    return CleanResult(sort_by_time(telemetry.select(*TELEMETRY_OUTPUT)), sessions, installations)
-
-
-def clean_documents(docs: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> CleanResult:
-    """The cleaner over stored documents: normalise, dedup, then :func:`clean_events`."""
-    deduped = materialize(dedup_events(store_events(docs)))
-    return clean_events(deduped, bucket_ms)
-
-
-def write_clean_tables(result: CleanResult, out_dir: str) -> int:
-    """Replace the three result tables under ``out_dir``; return the event count.
-
-    Sessions and installations are written first, materialised, so the
-    telemetry write reads them instead of recomputing. Overwrite mode makes a
-    rerun leave the same state.
-    """
-    out_dir = out_dir.rstrip("/")
-    result.sessions.write.mode("overwrite").parquet(f"{out_dir}/sessions")
-    result.installations.write.mode("overwrite").parquet(f"{out_dir}/installations")
-    result.telemetry.write.mode("overwrite").parquet(f"{out_dir}/telemetry")
-    spark = result.telemetry.sparkSession
-    return spark.read.parquet(f"{out_dir}/telemetry").count()
+    telemetry = apply_enrichment(upgraded, enrichment(upgraded, sessions, bucket_ms)).select(
+        *TELEMETRY_OUTPUT)
+    return CleanResult(by_event_time(telemetry) if ordered else telemetry, sessions,
+                       installations)
 
 
 def read_clean_tables(spark: SparkSession, out_dir: str) -> CleanResult:
@@ -134,11 +112,11 @@ def run_cleaner(spark: SparkSession, docs: DataFrame, out_dir: str | None = None
     sessions = spark.read.parquet(f"{out_dir}/sessions")
     installation_profiles(deduped).write.mode("overwrite").parquet(f"{out_dir}/installations")
     upgraded = upgrade_user_keys(deduped)
-    telemetry = sort_by_time(apply_enrichment(upgraded, enrichment(upgraded, sessions, bucket_ms))
+    telemetry = by_event_time(apply_enrichment(upgraded, enrichment(upgraded, sessions, bucket_ms))
                              .select(*TELEMETRY_OUTPUT))
     telemetry.write.mode("overwrite").parquet(f"{out_dir}/telemetry")
     tables = read_clean_tables(spark, out_dir)
-    return CleanResult(sort_by_time(tables.telemetry), tables.sessions, tables.installations), \
+    return CleanResult(by_event_time(tables.telemetry), tables.sessions, tables.installations), \
         tables.telemetry.count()
 
 
@@ -150,3 +128,19 @@ def clean_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     result, _ = run_cleaner(spark, shipped_events(spark, tables_dir))
     return result.telemetry
+
+
+def deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated, normalised store events with ``event_key`` (lazy)."""
+    use_utc(spark)
+    return dedup_events(store_events(shipped_events(spark, tables_dir)))
+
+
+def shared_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`deduplicated`, materialised once for jobs with several branches."""
+    return materialize(deduplicated(spark, tables_dir))
+
+
+def cleaned(spark: SparkSession, tables_dir: str, ordered: bool = False) -> CleanResult:
+    """The cleaner's three tables over the store, without writing them."""
+    return clean_events(shared_deduplicated(spark, tables_dir), ordered=ordered)

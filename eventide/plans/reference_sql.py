@@ -175,3 +175,7 @@ def compose(final: str, steps: list[str]) -> str:
 _CORE = ["normalized", "deduped"]
 _SESSIONS = _CORE + ["pairs", "unclosed", "restarts", "implied", "sessions"]
 _CLEAN = _SESSIONS + ["upgraded", "assigned", "session_keys", "with_sessions", "telemetry"]
+
+
+# Query name -> statement.
+ORACLES: dict[str, str] = {}
