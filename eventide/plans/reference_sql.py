@@ -551,3 +551,8 @@ SELECT r.d AS received_date, count(*) AS records, count(*) FILTER (WHERE r.blank
 FROM r LEFT JOIN firsts f ON f.message = r.message
 GROUP BY r.d""",
 }
+
+# The streaming jobs must end with the same tables as their batch forms.
+ORACLES["stream_ingest_store"] = ORACLES["ingest_daily_store"]
+ORACLES["stream_ingest_restart"] = ORACLES["ingest_daily_store"]
+ORACLES["stream_refresh_telemetry"] = ORACLES["refresh_telemetry"]
