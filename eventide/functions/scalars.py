@@ -86,21 +86,23 @@ def epoch_time(text: ColumnOrName) -> Column:
     text and impossible dates or times. Independent of the session time zone.
     """
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ISO_TIME_PATTERN, i)
-
-    day = F.try_to_date(part(1), "yyyy-MM-dd")
-    hh, mi, ss = part(2).try_cast("int"), part(3).try_cast("int"), part(4).try_cast("int")
-    off_h, off_m = part(9).try_cast("int"), part(10).try_cast("int")
-    frac_ms = F.rpad(part(6), 3, "0").try_cast("bigint")
-    zulu = part(7) == F.lit("Z")
-    sign = F.when(part(8) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
+    # Once the shape is checked, every part sits at a fixed position except
+    # the optional fraction, so only two regular expressions run per row.
+    shaped = t.rlike(ISO_TIME_PATTERN)
+    day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    hh = F.substring(t, 12, 2).try_cast("int")
+    mi = F.substring(t, 15, 2).try_cast("int")
+    ss = F.substring(t, 18, 2).try_cast("int")
+    frac_ms = F.rpad(F.regexp_extract(t, r"^.{19}\.(\d+)", 1), 3, "0").try_cast("bigint")
+    zulu = t.endswith("Z")
+    zone = F.substring(t, -6, 6)
+    off_h, off_m = F.substring(zone, 2, 2).try_cast("int"), F.substring(zone, 5, 2).try_cast("int")
+    sign = F.when(F.substring(zone, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
     off_minutes = F.when(zulu, F.lit(0)).otherwise(sign * (off_h * 60 + off_m))
     seconds = F.unix_date(day).cast("bigint") * 86400 + hh * 3600 + mi * 60 + ss
     ms = seconds * 1000 + frac_ms - off_minutes.cast("bigint") * 60000
-    valid = (t.rlike(ISO_TIME_PATTERN) & day.isNotNull() & (hh < 24) & (mi < 60)
-             & (ss < 60) & (zulu | ((off_h < 24) & (off_m < 60))))
+    valid = (shaped & day.isNotNull() & (hh < 24) & (mi < 60) & (ss < 60)
+             & (zulu | ((off_h < 24) & (off_m < 60))))
     return F.when(valid, ms)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions import event_key, is_positioned
+from eventide.functions import blank_to_null, event_key, is_positioned
 
 FIRST_COPY_ORDER = ["ingest_ts", "doc_id"]
 
@@ -22,10 +22,18 @@ def with_event_key(events: DataFrame) -> DataFrame:
         "event_key", event_key("source", "byte_offset", "install_id", "doc_id"))
 
 
-def _dedup_keys() -> list:
-    pos = is_positioned("source", "byte_offset", "install_id")
-    return [F.when(pos, F.col("source")), F.when(pos, F.col("byte_offset")),
-            F.when(pos, F.col("install_id")), F.when(~pos, F.col("doc_id"))]
+def _dedup_keys(source=None, install=None) -> list:
+    source = F.col("source") if source is None else source
+    install = F.col("install_id") if install is None else install
+    pos = is_positioned(source, "byte_offset", install)
+    return [F.when(pos, source), F.when(pos, F.col("byte_offset")),
+            F.when(pos, install), F.when(~pos, F.col("doc_id"))]
+
+
+def _document_keys() -> list:
+    # The same identity read from a stored document, where empty text means
+    # missing, without normalising the whole document first.
+    return _dedup_keys(blank_to_null(F.col("source")), blank_to_null(F.col("json.installID")))
 
 
 def copy_rank(events: DataFrame) -> DataFrame:
@@ -34,6 +42,16 @@ def copy_rank(events: DataFrame) -> DataFrame:
     return events.withColumn("_copy_rank", F.row_number().over(order))
 
 
+def dedup_documents(docs: DataFrame) -> DataFrame:
+    """:func:`dedup_events` applied to stored documents before normalisation.
+
+    The key needs only the file, offset and install, so copies are dropped
+    before the per-row parsing of normalisation runs, and that parsing runs
+    after the shuffle, spread over all shuffle partitions.
+    """
+    return _first_per_group(docs, _document_keys())
+
+
 def _first_per_group(events: DataFrame, keys: list) -> DataFrame:
     # row_number() == 1 lets Spark insert a partial group limit before the
     # shuffle, so every map task sends at most one row per key: a hot key is
@@ -52,6 +70,12 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return _first_per_group(events, _dedup_keys())
 
 
+def dedup_documents_by_position(docs: DataFrame) -> DataFrame:
+    """:func:`dedup_by_position` applied to stored documents before normalisation."""
+    return _first_per_group(docs, [blank_to_null(F.col("source")), F.col("byte_offset"),
+                                   blank_to_null(F.col("json.installID"))])
+
+
 def dedup_by_position(events: DataFrame) -> DataFrame:
     """Legacy dedup: one row per (source, byte_offset, install_id), NULLs equal.
 

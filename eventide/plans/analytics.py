@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions import utc_date
+from eventide.functions import blank_to_null, utc_date
 from eventide.operators import reports
 from eventide.operators.dedup import copy_rank
 from eventide.operators.profiles import installation_profiles
 from eventide.operators.sessions import build_sessions
-from eventide.plans.cleaning import cleaned, deduplicated, shared_deduplicated, store_events
+from eventide.plans.cleaning import cleaned, deduplicated, shared_deduplicated
 from eventide.session import new_work_dir
 from eventide.sources.csv import export_csv
 from eventide.sources.tables import shipped_events
@@ -111,8 +111,10 @@ def current_event_report(spark: SparkSession, tables_dir: str,
 
 def replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ingest day: documents, those kept by dedup, dropped copies and files replayed."""
-    ranked = copy_rank(store_events(shipped_events(spark, tables_dir)).select(
-        "doc_id", "ingest_ts", "source", "byte_offset", "install_id"))
+    docs = shipped_events(spark, tables_dir)
+    ranked = copy_rank(docs.select("doc_id", "ingest_ts", blank_to_null(F.col("source")).alias("source"),
+                                   "byte_offset",
+                                   blank_to_null(F.col("json.installID")).alias("install_id")))
     dropped = F.col("_copy_rank") > 1
     return (ranked.groupBy(utc_date("ingest_ts").alias("ingest_date"))
             .agg(F.count(F.lit(1)).alias("documents"),

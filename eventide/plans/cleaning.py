@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.dedup import dedup_events, with_event_key
+from eventide.operators.dedup import dedup_documents, with_event_key
 from eventide.operators.enrich import best_session, session_user_keys
 from eventide.operators.normalize import normalize_events, upgrade_user_keys
 from eventide.operators.ordering import by_event_time
@@ -39,6 +39,11 @@ def store_events(docs: DataFrame) -> DataFrame:
     return with_event_key(normalize_events(docs))
 
 
+def deduplicate(docs: DataFrame) -> DataFrame:
+    """Stored documents to deduplicated, normalised events with ``event_key``."""
+    return store_events(dedup_documents(docs))
+
+
 def enrichment(events: DataFrame, sessions: DataFrame,
                bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Narrow per-event changes: ``doc_id -> assigned, session_key``.
@@ -106,7 +111,7 @@ def run_cleaner(spark: SparkSession, docs: DataFrame, out_dir: str | None = None
     """
     use_utc(spark)
     out_dir = out_dir or new_work_dir(spark, "clean")
-    deduped = materialize(dedup_events(store_events(docs)))
+    deduped = materialize(deduplicate(docs))
     sessions = build_sessions(deduped, bucket_ms)
     sessions.write.mode("overwrite").parquet(f"{out_dir}/sessions")
     sessions = spark.read.parquet(f"{out_dir}/sessions")
@@ -133,7 +138,7 @@ def clean_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated, normalised store events with ``event_key`` (lazy)."""
     use_utc(spark)
-    return dedup_events(store_events(shipped_events(spark, tables_dir)))
+    return deduplicate(shipped_events(spark, tables_dir))
 
 
 def shared_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import enrich, reports, sessions
-from eventide.operators.dedup import dedup_by_position
+from eventide.operators.dedup import dedup_documents_by_position
 from eventide.operators.normalize import normalize_events
 from eventide.operators.ordering import by_event_text
 from eventide.session import materialize, new_work_dir, use_utc
@@ -23,7 +23,7 @@ _NEEDED = ["doc_id", "event_time", "event_ms", "hostname", "install_id", "level"
 
 def legacy_report(docs: DataFrame) -> DataFrame:
     """The legacy cleaner over stored documents, as an ordered report."""
-    rows = materialize(dedup_by_position(normalize_events(docs)).select(*_NEEDED))
+    rows = materialize(normalize_events(dedup_documents_by_position(docs)).select(*_NEEDED))
     pairs = sessions.pair_sessions_global(rows)
     stamped = enrich.stop_durations(rows, per_install=False)
     moved = enrich.reassign_sessions_legacy(stamped, pairs)

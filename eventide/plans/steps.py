@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from eventide import functions as X
 from eventide.operators import enrich, layout, normalize, profiles, sessions
-from eventide.operators.dedup import dedup_by_position as _dedup_by_position
+from eventide.operators.dedup import dedup_documents_by_position
 from eventide.operators.dedup import count_events as _count_events
 from eventide.operators.ordering import with_position
-from eventide.plans.cleaning import deduplicated, shared_deduplicated, store_events
+from eventide.plans.cleaning import deduplicated
 from eventide.schema import SESSION_START, SESSION_STOP
 from eventide.session import materialize, new_work_dir, use_utc
 from eventide.sources.tables import shipped_events
@@ -33,6 +33,10 @@ def _normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.normalize_events(_docs(spark, tables_dir))
 
 
+def _position_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.normalize_events(dedup_documents_by_position(_docs(spark, tables_dir)))
+
+
 # Per-document scalar steps.
 
 def normalize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +121,7 @@ def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy dedup on (source, byte_offset, install_id), NULLs equal."""
-    return _dedup_by_position(_normalized(spark, tables_dir)).select(*DEDUP_COLUMNS)
+    return _position_deduplicated(spark, tables_dir).select(*DEDUP_COLUMNS)
 
 
 def count_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +138,7 @@ def sort_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_by_time_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy order of position-deduplicated events by raw time text."""
-    ev = _dedup_by_position(_normalized(spark, tables_dir)).select("doc_id", "event_time")
+    ev = _position_deduplicated(spark, tables_dir).select("doc_id", "event_time")
     return with_position(ev, [F.col("event_time").asc_nulls_first(), F.col("doc_id").asc()]) \
         .select("pos", "doc_id", "event_time")
 
@@ -154,7 +158,7 @@ def pair_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_sessions_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy explicit sessions paired on the session id alone."""
-    return sessions.pair_sessions_global(_dedup_by_position(_normalized(spark, tables_dir)))
+    return sessions.pair_sessions_global(_position_deduplicated(spark, tables_dir))
 
 
 def unclosed_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +235,7 @@ def backfill_user_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _legacy_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(_dedup_by_position(_normalized(spark, tables_dir)).select(
+    return materialize(_position_deduplicated(spark, tables_dir).select(
         "doc_id", "install_id", "event", "event_ms", "event_time", "session_id", "user_token"))
 
 
