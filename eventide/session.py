@@ -57,11 +57,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eventide/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut lineage of a result that feeds several branches.
 
-    Uses a reliable checkpoint in the shared checkpoint folder, so a lost
-    executor does not force a recomputation from the source tables.
+    The result is written once as a Parquet table in a fresh folder below the
+    shared checkpoint root and read back. Later branches read only the
+    columns they need, and a lost executor never forces a recomputation from
+    the source tables. Row order within each written file is kept.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
