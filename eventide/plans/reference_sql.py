@@ -556,3 +556,28 @@ GROUP BY r.d""",
 ORACLES["stream_ingest_store"] = ORACLES["ingest_daily_store"]
 ORACLES["stream_ingest_restart"] = ORACLES["ingest_daily_store"]
 ORACLES["stream_refresh_telemetry"] = ORACLES["refresh_telemetry"]
+
+# Natural order: versions compare as integer lists, hardware numbers as
+# decimals; values not of that form are ignored, ties keep the lowest text.
+_VERSION_KEY = r"""CASE WHEN regexp_matches({c}, '^\d+(\.\d+)*$')
+  THEN list_transform(string_split({c}, '.'), lambda x: CAST(x AS HUGEINT)) END"""
+_NUMBER_KEY = r"""CASE WHEN regexp_matches({c}, '^[+-]?(\d+(\.\d*)?|\.\d+)$')
+  THEN TRY_CAST({c} AS DECIMAL(38, 10)) END"""
+
+
+def _natural_column(c: str) -> str:
+    if c in ("ver_app", "ver_core", "ver_platform", "ver_collector", "os_release"):
+        key = _VERSION_KEY.format(c=c)
+    elif c in ("cores", "memory", "scale", "os_bits"):
+        key = _NUMBER_KEY.format(c=c)
+    else:
+        return f"max({c}) AS {c}"
+    return f"first({c} ORDER BY {key} DESC, {c} ASC) FILTER (WHERE ({key}) IS NOT NULL) AS {c}"
+
+
+_PROFILE_COLUMNS = ["ver_app", "ver_core", "ver_platform", "ver_collector", "cpu", "cores",
+                    "memory", "resolution", "scale", "os_release", "os_edition", "os_bits",
+                    "system_mfr", "system_name"]
+ORACLES["installation_profiles_natural"] = compose(
+    "SELECT install_id, " + ",\n  ".join(_natural_column(c) for c in _PROFILE_COLUMNS)
+    + "\nFROM deduped WHERE event IN ('version', 'system-info') GROUP BY install_id", _CORE)
