@@ -123,7 +123,9 @@ def _restart_scan(events: DataFrame, unclosed: DataFrame, bucket_ms: int):
                .withColumn("prev_free_in", F.max(free_t).over(earlier)))
 
     per_install = Window.partitionBy("install_id")
-    summary = (points.groupBy("install_id", "bucket")
+    # Grouped from the windowed rows, which are already clustered by
+    # (install, bucket), so the summary needs no shuffle of its own.
+    summary = (scanned.groupBy("install_id", "bucket")
                .agg(F.min(restart_t).alias("first_restart"), F.max(free_t).alias("last_free"))
                .withColumn("next_restart_after", F.min("first_restart").over(
                    per_install.orderBy(F.col("bucket").desc())

@@ -83,9 +83,11 @@ def clean_events(deduped: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
                  ordered: bool = True) -> CleanResult:
     """The cleaner over deduplicated, normalised events (with ``event_key``).
 
-    ``deduped`` feeds several branches; pass a materialised table.
+    ``deduped`` feeds several branches; pass a materialised table. The
+    sessions feed the assignment and the key lookup, so they are written
+    once here.
     """
-    sessions = build_sessions(deduped, bucket_ms)
+    sessions = materialize(build_sessions(deduped, bucket_ms), "sessions")
     installations = installation_profiles(deduped)
     upgraded = upgrade_user_keys(deduped)
     telemetry = apply_enrichment(upgraded, enrichment(upgraded, sessions, bucket_ms)).select(

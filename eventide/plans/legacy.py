@@ -24,7 +24,7 @@ _NEEDED = ["doc_id", "event_time", "event_ms", "hostname", "install_id", "level"
 def legacy_report(docs: DataFrame) -> DataFrame:
     """The legacy cleaner over stored documents, as an ordered report."""
     rows = materialize(normalize_events(dedup_documents_by_position(docs)).select(*_NEEDED))
-    pairs = sessions.pair_sessions_global(rows)
+    pairs = materialize(sessions.pair_sessions_global(rows), "legacy-pairs")
     stamped = enrich.stop_durations(rows, per_install=False)
     moved = enrich.reassign_sessions_legacy(stamped, pairs)
     filled = enrich.backfill_user_token(moved, pairs)

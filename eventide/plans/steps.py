@@ -229,7 +229,7 @@ def multi_session_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_user_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User key of every event after upgrade, assignment and backfill."""
     ev = _timeline(spark, tables_dir)
-    built = sessions.build_sessions(ev)
+    built = materialize(sessions.build_sessions(ev), "sessions")
     assigned = enrich.assign_sessions(normalize.upgrade_user_keys(ev), built)
     return enrich.backfill_user_key(assigned, built).select("doc_id", "session_id", "user_key")
 
@@ -249,7 +249,7 @@ def reassign_sessions_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_user_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy: user token of every event from its session id."""
     ev = _legacy_timeline(spark, tables_dir)
-    pairs = sessions.pair_sessions_global(ev)
+    pairs = materialize(sessions.pair_sessions_global(ev), "legacy-pairs")
     moved = enrich.reassign_sessions_legacy(ev, pairs)
     return enrich.backfill_user_token(moved, pairs).select("doc_id", "session_id", "user_token")
 
