@@ -56,3 +56,33 @@ def test_end_to_end_adds_ingested_events(spark, small_tables, tmp_path):
         shipped_events(spark, small_tables).where(F.col("input_type") == "tcp").count()
     assert spark.read.parquet(str(tmp_path / "e2e" / "clean" / "sessions")).count() > 0
     assert flow.count() > 0
+
+
+def _files(root):
+    import os
+    out = {}
+    for folder, _, names in os.walk(root):
+        for n in names:
+            if n.endswith(".parquet"):
+                out[os.path.join(folder, n)] = os.path.getmtime(os.path.join(folder, n))
+    return out
+
+
+def test_merge_rewrites_only_touched_shards(spark, tmp_path):
+    rows = [(f"i{k}", k) for k in range(40)] + [(None, 99)]
+    table = str(tmp_path / "t")
+    refresh.write_by_install(spark.createDataFrame(rows, "install_id string, v long"), table)
+    before = _files(table)
+    touched = spark.createDataFrame([("i3",), (None,)], "install_id string")
+    fresh = spark.createDataFrame([("i3", 1000), ("i3", 1001), (None, 5)], "install_id string, v long")
+    refresh.merge_into(spark, table, fresh, touched, str(tmp_path / "work"))
+    got = sorted(map(tuple, refresh.read_by_install(spark, table).collect()), key=repr)
+    want = sorted([r for r in rows if r[0] not in ("i3", None)] + [("i3", 1000), ("i3", 1001), (None, 5)],
+                  key=repr)
+    assert got == want
+    shards = {r[0] for r in touched.select(refresh.install_shard()).collect()}
+    after = _files(table)
+    for path, mtime in before.items():
+        shard = int(path.split("install_shard=")[1].split("/")[0])
+        if shard not in shards:
+            assert after.get(path) == mtime
