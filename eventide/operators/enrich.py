@@ -1,16 +1,27 @@
 """Attaching sessions and users to events.
 
-Interval assignment is a point-in-interval join within an install. A hot
-install would make an equi-join on the install quadratic and put it in one
-task, so each session is spread over the time buckets it spans and the join
-runs on (install, bucket) with the interval test as a join condition. Only
-narrow columns (ids and times) take part; the wide event rows meet the
+Interval assignment finds, for each event time, the covering session of its
+install that is lowest by (class, start, session id). Installs are heavily
+skewed and a cloned disk image can run many sessions at once on one install,
+so no step pairs events with sessions: the work is a set of as-of lookups in
+windows per (install, time bucket), with a summary of one row per install
+and bucket carrying each lookup across bucket borders.
+
+* A session is *useful* when no session earlier in (start, id) order stops
+  at or after its stop. The lowest covering session of any time is useful,
+  and useful sessions stop in increasing order, so the lowest covering
+  session of time ``t`` is the useful session with the smallest stop >= t,
+  provided it started by ``t``.
+* The number of distinct session ids covering ``t`` is a prefix sum of +1 at
+  each start and -1 just after each stop of the merged intervals of an id.
+
+Only narrow columns (ids and times) take part; the wide event rows meet the
 result once, in a join on ``doc_id``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import round_half_away
@@ -18,54 +29,135 @@ from eventide.operators.sessions import DEFAULT_BUCKET_MS, bucket_of
 from eventide.schema import SESSION_START, SESSION_STOP
 
 
-def _spread(sessions: DataFrame, bucket_ms: int) -> DataFrame:
-    """Sessions with a usable interval, one row per time bucket they span.
+def usable_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions whose interval can contain a time.
 
     Intervals with a NULL end or whose stop precedes their start contain
-    nothing and are dropped before the spread.
+    nothing.
     """
-    usable = sessions.where(F.col("install_id").isNotNull() & F.col("start_ms").isNotNull()
-                            & F.col("stop_ms").isNotNull()
-                            & (F.col("start_ms") <= F.col("stop_ms")))
-    return usable.withColumn("bucket", F.explode(F.sequence(
-        bucket_of("start_ms", bucket_ms), bucket_of("stop_ms", bucket_ms))))
+    return sessions.where(F.col("install_id").isNotNull() & F.col("start_ms").isNotNull()
+                          & F.col("stop_ms").isNotNull() & F.col("session_id").isNotNull()
+                          & (F.col("start_ms") <= F.col("stop_ms")))
 
 
-def covering_sessions(points: DataFrame, sessions: DataFrame,
-                      bucket_ms: int = DEFAULT_BUCKET_MS, carry: list[str] | None = None) -> DataFrame:
-    """Pairs (point, session) where the session's interval contains the point.
+def _carried(scanned: DataFrame, keys: list[str], value: Column, agg, later: bool,
+             name: str) -> DataFrame:
+    """Per (keys, bucket): ``agg`` of ``value`` over all earlier (or later) buckets."""
+    order = F.col("bucket").desc() if later else F.col("bucket").asc()
+    return (scanned.groupBy(*keys, "bucket").agg(agg(value).alias("_b"))
+            .withColumn(name, agg("_b").over(Window.partitionBy(*keys).orderBy(order)
+                                            .rowsBetween(Window.unboundedPreceding, -1)))
+            .select(*keys, "bucket", name))
 
-    ``points`` has ``doc_id``, ``install_id`` and ``event_ms``; sessions have
-    ``install_id``, ``session_id``, ``start_ms`` and ``stop_ms`` (plus any
-    other columns, returned with an ``s_`` prefix). Both ends are inclusive.
+
+def useful_sessions(sessions: DataFrame, cls: Column, bucket_ms: int) -> DataFrame:
+    """Sessions not dominated by an earlier one of their install and class.
+
+    Earlier means lower (start, session id), then longer; dominated means an
+    earlier session stops at or after this one's stop.
+    """
+    keys = ["install_id", "cls"]
+    s = (usable_sessions(sessions)
+         .select("install_id", cls.alias("cls"), "session_id", "start_ms", "stop_ms")
+         .withColumn("bucket", bucket_of("start_ms", bucket_ms)))
+    earlier = (Window.partitionBy(*keys, "bucket")
+               .orderBy("start_ms", "session_id", F.col("stop_ms").desc())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    scanned = s.withColumn("_prev_in", F.max("stop_ms").over(earlier))
+    before = _carried(scanned, keys, F.col("stop_ms"), F.max, later=False, name="_prev_before")
+    prev = F.greatest("_prev_in", "_prev_before")
+    return (scanned.join(before, [*keys, "bucket"])
+            .where(prev.isNull() | (F.col("stop_ms") > prev))
+            .select(*keys, "session_id", "start_ms", "stop_ms"))
+
+
+def lowest_covering(points: DataFrame, sessions: DataFrame, by_class: bool,
+                    bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """``doc_id -> assigned``: the covering session lowest by (class, start, id).
+
+    ``points`` has ``doc_id``, ``install_id`` and ``event_ms``. With
+    ``by_class`` explicit sessions come before implied ones. Points without a
+    covering session get no row.
     """
-    p = (points.where(F.col("install_id").isNotNull() & F.col("event_ms").isNotNull())
-         .select("doc_id", "install_id", "event_ms", *(carry or []))
-         .withColumn("bucket", bucket_of("event_ms", bucket_ms)))
-    s = _spread(sessions, bucket_ms)
-    s = s.select("install_id", "bucket", *[F.col(c).alias(f"s_{c}") for c in s.columns
-                                           if c not in ("install_id", "bucket")])
-    return (p.join(s, ["install_id", "bucket"])
-            .where((F.col("s_start_ms") <= F.col("event_ms"))
-                   & (F.col("event_ms") <= F.col("s_stop_ms"))))
+    classes = [False, True] if by_class else [False]
+    cls = F.col("implied") if by_class else F.lit(False)
+    keys = ["install_id", "cls"]
+    useful = useful_sessions(sessions, cls, bucket_ms)
+    session_rows = useful.select(
+        *keys, F.col("stop_ms").alias("t"), F.lit(None).cast("bigint").alias("doc_id"),
+        F.struct("stop_ms", "start_ms", "session_id").alias("cand"))
+    point_rows = (points.where(F.col("install_id").isNotNull() & F.col("event_ms").isNotNull())
+                  .select("install_id", F.explode(F.array(*[F.lit(c) for c in classes])).alias("cls"),
+                          F.col("event_ms").alias("t"), "doc_id",
+                          F.lit(None).cast(session_rows.schema["cand"].dataType).alias("cand")))
+    rows = session_rows.unionByName(point_rows).withColumn("bucket", bucket_of("t", bucket_ms))
+    at_or_after = (Window.partitionBy(*keys, "bucket").orderBy(F.col("t").desc())
+                   .rangeBetween(Window.unboundedPreceding, 0))
+    scanned = rows.withColumn("_next_in", F.min("cand").over(at_or_after))
+    after = _carried(scanned, keys, F.col("cand"), F.min, later=True, name="_next_after")
+    found = (scanned.where(F.col("doc_id").isNotNull()).join(after, [*keys, "bucket"])
+             .withColumn("_c", F.least("_next_in", "_next_after"))
+             .where(F.col("_c").isNotNull() & (F.col("_c.start_ms") <= F.col("t")))
+             .select("doc_id", "install_id", "cls", F.col("_c.session_id").alias("sid")))
+    return (found.groupBy("doc_id", "install_id")
+            .agg(F.min(F.struct("cls", "sid")).alias("_best"))
+            .select("doc_id", "install_id", F.col("_best.sid").alias("assigned")))
+
+
+def merged_intervals(sessions: DataFrame) -> DataFrame:
+    """Per (install, session id), the union of its intervals as disjoint intervals."""
+    s = usable_sessions(sessions).select("install_id", "session_id", "start_ms", "stop_ms")
+    by_id = Window.partitionBy("install_id", "session_id").orderBy("start_ms", "stop_ms")
+    reach = F.max("stop_ms").over(by_id.rowsBetween(Window.unboundedPreceding, -1))
+    islands = (s.withColumn("_new", (reach.isNull() | (F.col("start_ms") > reach)).cast("int"))
+               .withColumn("_island", F.sum("_new").over(
+                   by_id.rowsBetween(Window.unboundedPreceding, 0))))
+    return (islands.groupBy("install_id", "session_id", "_island")
+            .agg(F.min("start_ms").alias("start_ms"), F.max("stop_ms").alias("stop_ms"))
+            .drop("_island"))
+
+
+def covering_counts(points: DataFrame, sessions: DataFrame,
+                    bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """``doc_id -> covering``: distinct session ids whose interval contains the time."""
+    merged = merged_intervals(sessions)
+    deltas = (merged.select("install_id", F.col("start_ms").alias("t"), F.lit(1).alias("d"))
+              .unionByName(merged.select("install_id", (F.col("stop_ms") + 1).alias("t"),
+                                         F.lit(-1).alias("d")))
+              .withColumn("doc_id", F.lit(None).cast("bigint")))
+    point_rows = (points.where(F.col("install_id").isNotNull() & F.col("event_ms").isNotNull())
+                  .select("install_id", F.col("event_ms").alias("t"), F.lit(0).alias("d"), "doc_id"))
+    rows = deltas.unionByName(point_rows).withColumn("bucket", bucket_of("t", bucket_ms))
+    upto = (Window.partitionBy("install_id", "bucket").orderBy("t")
+            .rangeBetween(Window.unboundedPreceding, 0))
+    scanned = rows.withColumn("_in", F.sum("d").over(upto))
+    before = _carried(scanned, ["install_id"], F.col("d"), F.sum, later=False, name="_before")
+    return (scanned.where(F.col("doc_id").isNotNull()).join(before, ["install_id", "bucket"])
+            .select("doc_id", (F.col("_in") + F.coalesce("_before", F.lit(0))).cast("bigint")
+                    .alias("covering")))
 
 
 def best_session(points: DataFrame, sessions: DataFrame, order: list[str],
-                 bucket_ms: int = DEFAULT_BUCKET_MS, carry: list[str] | None = None) -> DataFrame:
-    """For each point, the covering session that is lowest by ``order``.
-
-    Returns ``doc_id``, ``install_id``, ``assigned`` (session id),
-    ``covering`` (how many distinct session ids cover the point) and the
-    point columns named in ``carry``. A point lies in exactly one time bucket,
-    so grouping by (install, bucket, doc_id) reuses the join's partitioning
-    and needs no further shuffle.
+                 bucket_ms: int = DEFAULT_BUCKET_MS, carry: list[str] | None = None,
+                 count: bool = False) -> DataFrame:
+    """For each point with a covering session, the lowest one by ``order``.
+
+    ``order`` is ``["implied", "start_ms"]`` (explicit sessions first) or
+    ``["start_ms"]``; ties fall to the session id. Returns ``doc_id``,
+    ``install_id``, ``assigned``, ``covering`` (distinct covering session
+    ids, when ``count``) and the point columns named in ``carry``.
     """
+    if order not in (["implied", "start_ms"], ["start_ms"]):
+        raise ValueError(f"unsupported session order: {order}")
     carry = carry or []
-    pairs = covering_sessions(points, sessions, bucket_ms, carry)
-    best = F.min(F.struct(*[F.col(f"s_{c}") for c in order], F.col("s_session_id").alias("sid")))
-    return (pairs.groupBy("install_id", "bucket", "doc_id", *carry)
-            .agg(best.alias("best"), F.countDistinct("s_session_id").alias("covering"))
-            .select("doc_id", "install_id", F.col("best.sid").alias("assigned"), "covering", *carry))
+    best = lowest_covering(points, sessions, by_class=order[0] == "implied", bucket_ms=bucket_ms)
+    if count:
+        best = best.join(covering_counts(points, sessions, bucket_ms), "doc_id")
+    else:
+        best = best.withColumn("covering", F.lit(None).cast("bigint"))
+    if carry:
+        best = best.join(points.select("doc_id", *carry), "doc_id")
+    return best.select("doc_id", "install_id", "assigned", "covering", *carry)
 
 
 def session_assignments(events: DataFrame, sessions: DataFrame,

@@ -219,7 +219,8 @@ def multi_session_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Untagged events inside more than one session, with the chosen one."""
     ev = _timeline(spark, tables_dir)
     untagged = ev.where(F.col("session_id").isNull())
-    best = enrich.best_session(untagged, sessions.build_sessions(ev), ["implied", "start_ms"])
+    best = enrich.best_session(untagged, sessions.build_sessions(ev), ["implied", "start_ms"],
+                               count=True)
     return (best.where(F.col("covering") > 1)
             .join(untagged.select("doc_id", "event_ms"), "doc_id")
             .select("doc_id", "install_id", "event_ms",

@@ -33,7 +33,7 @@ def test_dedup_limits_groups_before_the_shuffle(spark, small_tables):
     assert text.index("WindowGroupLimit") < text.rindex("Exchange")
 
 
-def test_assignment_joins_on_install_and_bucket(spark, small_tables):
+def test_assignment_pairs_no_events_with_sessions(spark, small_tables):
     ev = dedup_events(store_events(shipped_events(spark, small_tables)))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -42,7 +42,10 @@ def test_assignment_joins_on_install_and_bucket(spark, small_tables):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin [install_id" in text and "bucket" in text
+    # Every window is keyed by install and time bucket (or by install over
+    # per-bucket summaries); no join condition compares event and session times.
+    assert "Window [" in text and "bucket" in text
+    assert "<= event_ms" not in text and "event_ms <=" not in text
     for op in FORBIDDEN:
         assert op not in text
 

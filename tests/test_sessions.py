@@ -130,14 +130,15 @@ def brute_force(rows):
         if free:
             implied.append((inst, sid, first, key, max(free), (max(free) - first) / 1000.0, True))
     built = pairs + implied
-    assigned = {}
+    assigned, counts = {}, {}
     for r in rows:
         if r[2] is None and timed(r):
             cover = [s for s in built if s[0] == r[1] and s[2] is not None and s[4] is not None
                      and s[2] <= r[4] <= s[4]]
             if cover:
                 assigned[r[0]] = min(cover, key=lambda s: (s[6], s[2], s[1]))[1]
-    return sorted(built, key=repr), assigned
+                counts[r[0]] = len({s[1] for s in cover})
+    return sorted(built, key=repr), assigned, counts
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
@@ -153,7 +154,7 @@ def test_matches_brute_force(spark, seed):
         key = rng.choice([None, "k1", "k2"]) if event == "SessionStart" else None
         rows.append((doc, inst, sid, event, ms, key, None))
     ev = events_frame(spark, rows)
-    want_sessions, want_assigned = brute_force(rows)
+    want_sessions, want_assigned, want_counts = brute_force(rows)
     for bucket in (13, 100, 10_000):
         got = sorted((tuple(r) for r in sessions.build_sessions(ev, bucket).collect()), key=repr)
         assert got == want_sessions, bucket
@@ -161,3 +162,8 @@ def test_matches_brute_force(spark, seed):
         got_assigned = {r["doc_id"]: r["assigned"]
                         for r in enrich.session_assignments(ev, built, bucket).collect()}
         assert got_assigned == want_assigned, bucket
+        untagged = ev.where(F.col("session_id").isNull())
+        got_counts = {r["doc_id"]: r["covering"] for r in
+                      enrich.best_session(untagged, built, ["implied", "start_ms"], bucket,
+                                          count=True).collect()}
+        assert got_counts == want_counts, bucket
