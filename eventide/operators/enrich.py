@@ -76,32 +76,42 @@ def lowest_covering(points: DataFrame, sessions: DataFrame, by_class: bool,
     """``doc_id -> assigned``: the covering session lowest by (class, start, id).
 
     ``points`` has ``doc_id``, ``install_id`` and ``event_ms``. With
-    ``by_class`` explicit sessions come before implied ones. Points without a
-    covering session get no row.
+    ``by_class`` explicit sessions come before implied ones: both classes are
+    looked up in the same window pass, each with its own conditional minimum.
+    Points without a covering session get no row.
     """
-    classes = [False, True] if by_class else [False]
     cls = F.col("implied") if by_class else F.lit(False)
-    keys = ["install_id", "cls"]
     useful = useful_sessions(sessions, cls, bucket_ms)
     session_rows = useful.select(
-        *keys, F.col("stop_ms").alias("t"), F.lit(None).cast("bigint").alias("doc_id"),
-        F.struct("stop_ms", "start_ms", "session_id").alias("cand"))
+        "install_id", F.col("stop_ms").alias("t"), F.lit(None).cast("bigint").alias("doc_id"),
+        "cls", F.struct("stop_ms", "start_ms", "session_id").alias("cand"))
     point_rows = (points.where(F.col("install_id").isNotNull() & F.col("event_ms").isNotNull())
-                  .select("install_id", F.explode(F.array(*[F.lit(c) for c in classes])).alias("cls"),
-                          F.col("event_ms").alias("t"), "doc_id",
+                  .select("install_id", F.col("event_ms").alias("t"), "doc_id",
+                          F.lit(None).cast("boolean").alias("cls"),
                           F.lit(None).cast(session_rows.schema["cand"].dataType).alias("cand")))
     rows = session_rows.unionByName(point_rows).withColumn("bucket", bucket_of("t", bucket_ms))
-    at_or_after = (Window.partitionBy(*keys, "bucket").orderBy(F.col("t").desc())
+    at_or_after = (Window.partitionBy("install_id", "bucket").orderBy(F.col("t").desc())
                    .rangeBetween(Window.unboundedPreceding, 0))
-    scanned = rows.withColumn("_next_in", F.min("cand").over(at_or_after))
-    after = _carried(scanned, keys, F.col("cand"), F.min, later=True, name="_next_after")
-    found = (scanned.where(F.col("doc_id").isNotNull()).join(after, [*keys, "bucket"])
-             .withColumn("_c", F.least("_next_in", "_next_after"))
-             .where(F.col("_c").isNotNull() & (F.col("_c.start_ms") <= F.col("t")))
-             .select("doc_id", "install_id", "cls", F.col("_c.session_id").alias("sid")))
-    return (found.groupBy("doc_id", "install_id")
-            .agg(F.min(F.struct("cls", "sid")).alias("_best"))
-            .select("doc_id", "install_id", F.col("_best.sid").alias("assigned")))
+    explicit = F.when(~F.col("cls"), F.col("cand"))
+    implied = F.when(F.col("cls"), F.col("cand"))
+    scanned = (rows.withColumn("_x_in", F.min(explicit).over(at_or_after))
+               .withColumn("_i_in", F.min(implied).over(at_or_after)))
+    later = (Window.partitionBy("install_id").orderBy(F.col("bucket").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    after = (scanned.groupBy("install_id", "bucket")
+             .agg(F.min(explicit).alias("_bx"), F.min(implied).alias("_bi"))
+             .select("install_id", "bucket", F.min("_bx").over(later).alias("_x_after"),
+                     F.min("_bi").over(later).alias("_i_after")))
+    x = F.least("_x_in", "_x_after")
+    i = F.least("_i_in", "_i_after")
+
+    def covering_id(c):
+        return F.when(c.getField("start_ms") <= F.col("t"), c.getField("session_id"))
+
+    return (scanned.where(F.col("doc_id").isNotNull()).join(after, ["install_id", "bucket"])
+            .select("doc_id", "install_id",
+                    F.coalesce(covering_id(x), covering_id(i)).alias("assigned"))
+            .where(F.col("assigned").isNotNull()))
 
 
 def merged_intervals(sessions: DataFrame) -> DataFrame:
