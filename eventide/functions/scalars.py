@@ -86,14 +86,18 @@ def epoch_time(text: ColumnOrName) -> Column:
     text and impossible dates or times. Independent of the session time zone.
     """
     t = _col(text)
-    # Once the shape is checked, every part sits at a fixed position except
-    # the optional fraction, so only two regular expressions run per row.
+    # Once the shape is checked, every part sits at a fixed position (the
+    # fraction runs from character 21 to the zone), so one regular
+    # expression runs per row.
     shaped = t.rlike(ISO_TIME_PATTERN)
-    day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    day = F.substring(t, 1, 10).try_cast("date")
     hh = F.substring(t, 12, 2).try_cast("int")
     mi = F.substring(t, 15, 2).try_cast("int")
     ss = F.substring(t, 18, 2).try_cast("int")
-    frac_ms = F.rpad(F.regexp_extract(t, r"^.{19}\.(\d+)", 1), 3, "0").try_cast("bigint")
+    zone_len = F.when(t.endswith("Z"), F.lit(1)).otherwise(F.lit(6))
+    fraction = F.when(F.substring(t, 20, 1) == F.lit("."),
+                      t.substr(F.lit(21), F.length(t) - 20 - zone_len))
+    frac_ms = F.rpad(F.coalesce(fraction, F.lit("")), 3, "0").try_cast("bigint")
     zulu = t.endswith("Z")
     zone = F.substring(t, -6, 6)
     off_h, off_m = F.substring(zone, 2, 2).try_cast("int"), F.substring(zone, 5, 2).try_cast("int")
