@@ -44,6 +44,14 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     return store_events(dedup_documents(docs))
 
 
+def new_events(target: DataFrame, batch_docs: DataFrame) -> DataFrame:
+    """Deduplicated events of ``batch_docs`` whose ``event_key`` ``target`` lacks.
+
+    Existing rows win; appending the result keeps one row per key.
+    """
+    return deduplicate(batch_docs).join(target.select("event_key"), "event_key", "left_anti")
+
+
 def enrichment(events: DataFrame, sessions: DataFrame,
                bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Narrow per-event changes: ``doc_id -> assigned, session_key``.

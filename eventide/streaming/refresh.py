@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from eventide.operators.dedup import insert_new
-from eventide.plans.cleaning import store_events
+from eventide.plans.cleaning import new_events
 from eventide.plans.refresh import REFRESH_COLUMNS
 from eventide.session import use_utc
 
@@ -33,11 +32,10 @@ def refresh_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Append the batch's events whose key the table does not hold yet."""
     spark = batch.sparkSession
     use_utc(spark)
-    events = store_events(batch)
     earlier = _earlier_rows(spark, table_dir, batch_id)
     if earlier is None:
         earlier = spark.createDataFrame([], "event_key string")
-    fresh = insert_new(earlier.select("event_key"), events).select(*REFRESH_COLUMNS)
+    fresh = new_events(earlier, batch).select(*REFRESH_COLUMNS)
     fresh.write.mode("overwrite").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")
 
 
