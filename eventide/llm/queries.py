@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import near_duplicates, packing, sharding, token_files
+from eventide.llm import (
+    license_scan,
+    near_duplicates,
+    packing,
+    sharding,
+    token_files,
+    url_rules,
+)
 from eventide.llm.encoding import vocabulary_path
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
@@ -51,3 +58,23 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.balanced_shards(rows, order="doc_id", size="size", shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document."""
+    return license_scan.scan_licenses(documents(spark, folder))
+
+
+# Sites and languages to keep or leave out: host, then the beginning of the path.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each crawled page may be used, by its address."""
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
