@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
+    fertility,
     license_scan,
     near_duplicates,
     packing,
@@ -78,3 +79,10 @@ URL_RULES = {
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each crawled page may be used, by its address."""
     return url_rules.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents read like clean text of their language."""
+    found = fertility.judge_quality(documents(spark, folder), vocabulary_path("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        "base_failed", "kept", "chars_per_token", "byte_share", "entropy")
