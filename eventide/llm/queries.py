@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
+    decontamination,
     fertility,
     license_scan,
     near_duplicates,
@@ -86,3 +87,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = fertility.judge_quality(documents(spark, folder), vocabulary_path("piece_bpe_32k.model"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "base_failed", "kept", "chars_per_token", "byte_share", "entropy")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the benchmark."""
+    return decontamination.contaminated(documents(spark, folder), read_table(spark, folder, "benchmark"))
