@@ -6,7 +6,7 @@ per document, piece or page; long contents are reduced to checksums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
@@ -19,6 +19,7 @@ from eventide.llm import (
     token_files,
     url_rules,
 )
+from eventide.llm import personal_data as personal_data_spans
 from eventide.llm.encoding import vocabulary_path
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
@@ -92,3 +93,21 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold items of the benchmark."""
     return decontamination.contaminated(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by kind and place."""
+    spans = personal_data_spans.find_personal_data(documents(spark, folder))
+    kinds = personal_data_spans.KINDS
+    number = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind"))
+    named = F.struct(number.alias("number"), "start", "stop", "kind")
+
+    def listed(which: Column) -> Column:
+        found = F.array_sort(F.collect_list(F.when(which, named)))
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"], s["stop"])), ",")
+
+    counts = [F.count_if(F.col("base") & (F.col("kind") == k)).alias(f"n_{k}") for k in kinds]
+    return spans.groupBy("row", "doc_id").agg(
+        *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("kind").isNotNull()).alias("spans")).drop("row")
