@@ -23,6 +23,8 @@ _SPACE = r"\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029
 _BLANK_IN_RUN = rf"[{_SPACE}] ([{_SPACE}]|$)"
 _BLANK_AFTER_WORD = rf"([^{_SPACE}]) "
 # Within a piece, a run of Latin letters ends before punctuation.
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+_PLAIN = re.compile(" ?[a-z]+")
 _PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,;:!?|]|\Z)|(?s:.+)")
 
 SLICE_BYTES = 8 << 20
@@ -50,20 +52,44 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
         self._capacity = capacity
+        # Where the steps before the model leave plain words as they are, the model is
+        # asked directly, which takes half the time. ``_blank`` stands for a blank before.
+        self._model = self._tokenizer.model
+        self._blank = self._before_model(" " + _LETTERS).removesuffix(_LETTERS)
+        self._direct = (self._before_model(_LETTERS) == _LETTERS
+                        and self._before_model(" " + _LETTERS).endswith(_LETTERS))
+
+    def _before_model(self, text: str) -> str:
+        steps = self._tokenizer
+        if steps.normalizer:
+            text = steps.normalizer.normalize_str(text)
+        if steps.pre_tokenizer:
+            text = "\n".join(piece for piece, _ in steps.pre_tokenizer.pre_tokenize_str(text))
+        return text
 
     def _library(self, texts: list[str]) -> list[bytes]:
         done = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in done]
 
+    def _of_parts(self, parts: list[str]) -> list[tuple[str, bytes]]:
+        plain = [p for p in parts if _PLAIN.fullmatch(p)] if self._direct else []
+        other = list(set(parts).difference(plain))
+        ask, blank = self._model.tokenize, self._blank
+        ids = [array("I", [t.id for t in ask(blank + p[1:] if p[0] == " " else p)]).tobytes() for p in plain]
+        return [*zip(plain, ids), *zip(other, self._library(other))]
+
     def _of_pieces(self, pieces: list[str]) -> list[bytes]:
-        parts = [_PARTS.findall(p) for p in pieces]
+        found = list(map(self._known.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        parts = [_PARTS.findall(pieces[i]) for i in missing]
         new = list({x for p in parts for x in p if x not in self._known})
-        if len(self._known) + len(new) > self._capacity:
+        now = dict(self._of_parts(new))
+        for i, own in zip(missing, parts):
+            found[i] = b"".join([now[x] if x in now else self._known[x] for x in own])
+        if len(self._known) + len(now) > self._capacity:
             self._known = {}
-            new = list({x for p in parts for x in p})
-        self._known.update(zip(new, self._library(new)))
-        get = self._known.__getitem__
-        return [get(p[0]) if len(p) == 1 else b"".join(map(get, p)) for p in parts]
+        self._known.update(now)
+        return found
 
     def encode(self, texts: pa.Array, end: int) -> pa.Array:
         """Ids of each text and then ``end``, as little-endian unsigned 32-bit integers.

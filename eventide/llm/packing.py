@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int, id_col: str = "doc_i
         for batch in batches:
             for rows in slices(batch, 1):
                 ids = encoder(vocabulary).encode(rows.column(1), end_id)
-                counts = [len(x) // 4 for x in ids.to_pylist()]
+                counts = [n // 4 for n in pc.binary_length(ids).to_pylist()]
                 starts = []
                 for n in counts:
                     starts.append(before)
