@@ -17,6 +17,7 @@ from eventide.llm import (
     packing,
     sharding,
     token_files,
+    toxicity,
     url_rules,
 )
 from eventide.llm import personal_data as personal_data_spans
@@ -111,3 +112,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return spans.groupBy("row", "doc_id").agg(
         *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.col("kind").isNotNull()).alias("spans")).drop("row")
+
+
+def _held_out(doc_id: str) -> Column:
+    """A fifth of the documents, never trained on."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """Trained on the labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~_held_out("doc_id"))
+    return toxicity.train(documents(spark, folder), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, folder))
+    return scored.select("doc_id", F.coalesce(_held_out("doc_id"), F.lit(False)).alias("held_out"),
+                         F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
