@@ -213,19 +213,19 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                .withColumn("opens", F.coalesce(F.col("start") >= done, F.lit(True)))
                .withColumn("after", F.coalesce(done, F.lit(0))).where(F.col("stop") > F.col("from"))
                .groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("from", "stop", "after", "opens", "kind")))
-                                  .alias("_spans"))
-               .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
-    text = F.col(text_col)
+                                  .alias("spans")))
+    text, found = F.col(f"documents.`{text_col}`"), F.col("found.spans")
 
     def piece(start: Column, stop: Column) -> Column:
         return F.substring(text, start.cast("int") + 1, (stop - start).cast("int"))
 
     masked = F.concat(
-        F.array_join(F.transform("_spans", lambda s: F.concat(
+        F.array_join(F.transform(found, lambda s: F.concat(
             piece(s["after"], s["from"]),
             F.when(s["opens"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))), ""),
-        piece(F.element_at("_spans", -1)["stop"], F.length(text)))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
-    return (docs.join(by_text, same, "left")
-            .withColumn(text_col, F.when(F.col("_spans").isNotNull(), masked).otherwise(text))
-            .select(*docs.columns))
+        piece(F.element_at(found, -1)["stop"], F.length(text)))
+    same = (F.col(f"documents.`{id_col}`").eqNullSafe(F.col("found.doc_id"))
+            & (F.xxhash64(text) == F.col("found.text_hash")))
+    return docs.alias("documents").join(by_text.alias("found"), same, "left").select(*[
+        F.when(found.isNotNull(), masked).otherwise(text).alias(c) if c == text_col
+        else F.col(f"documents.`{c}`") for c in docs.columns])
