@@ -4,7 +4,7 @@ they stay inside whole-stage code generation."""
 from eventide.functions.scalars import (
     blank_to_null,
     day_label,
-    decimal_sort_key,
+    descending_decimal_key,
     elapsed_seconds,
     epoch_time,
     event_key,
@@ -19,11 +19,13 @@ from eventide.functions.scalars import (
     version_below,
     version_sort_key,
     descending_text_key,
+    whole_json,
 )
 
 __all__ = [
-    "blank_to_null", "day_label", "decimal_sort_key", "elapsed_seconds",
+    "blank_to_null", "day_label", "descending_decimal_key", "elapsed_seconds",
     "epoch_time", "event_key", "is_positioned", "local_time", "modifier_keys",
     "parse_long", "round_half_away", "schema_version", "utc_date",
     "utc_date_of_ms", "version_below", "version_sort_key", "descending_text_key",
+    "whole_json",
 ]

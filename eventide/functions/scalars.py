@@ -17,14 +17,14 @@ MS_PER_DAY = 86_400_000
 # 'Z' or a +hh:mm / -hh:mm offset.
 ISO_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d{1,9}))?"
-    r"(Z|([+-])(\d{2}):(\d{2}))$"
+    r"(Z|([+-])(\d{2}):(\d{2}))\z"
 )
 # A dot-separated list of non-negative integers, such as 0.10.2.
-VERSION_PATTERN = r"^\d+(\.\d+)*$"
+VERSION_PATTERN = r"^\d+(\.\d+)*\z"
 # A plain decimal number, such as 16, 1.25 or -3.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # An integer, possibly written with a zero fraction (120.0).
-INTEGER_PATTERN = r"^([+-]?\d+)(\.0+)?$"
+INTEGER_PATTERN = r"^([+-]?\d+)(\.0+)?\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -149,10 +149,30 @@ def descending_text_key(key: ColumnOrName) -> Column:
     return F.translate(F.concat(_col(key), F.lit("!")), "0123456789!", "9876543210~")
 
 
-def decimal_sort_key(text: ColumnOrName) -> Column:
-    """Numeric value of plain decimal text (16, 1.25), NULL for other text."""
+def descending_decimal_key(text: ColumnOrName) -> Column:
+    """Text key of plain decimal text (16, -1.25) that sorts greater numbers first.
+
+    Compares any number of digits exactly; equal numbers share a key. NULL for other text.
+    """
     t = _col(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,10)"))
+    whole = F.regexp_extract(t, r"^[+-]?0*(\d*)", 1)
+    fraction = F.regexp_extract(t, r"\.(\d*?)0*\z", 1)
+    size = F.concat(F.lpad(F.length(whole).cast("string"), 10, "0"), whole, F.lit("."), fraction)
+    negative = t.startswith("-") & (F.concat(whole, fraction) != "")
+    return F.when(t.rlike(DECIMAL_PATTERN), F.when(negative, F.concat(F.lit("1"), size, F.lit("!")))
+                  .otherwise(F.concat(F.lit("0"), descending_text_key(size))))
+
+
+def whole_json(text: ColumnOrName) -> Column:
+    """The value that a text spells as JSON; NULL if anything else stands beside it.
+
+    Parsing stops after the first value, so the text is read as the first element of a
+    list whose end must follow. Needs the session to allow repeated keys in objects.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')))
+    ends = ((F.try_variant_get(parsed, "$[1]", "string") == "end")
+            & F.try_variant_get(parsed, "$[2]", "variant").isNull())
+    return F.when(ends, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def version_below(version: ColumnOrName, bound: str = "0.3.0",

@@ -30,10 +30,10 @@ def _dedup_keys(source=None, install=None) -> list:
             F.when(pos, install), F.when(~pos, F.col("doc_id"))]
 
 
-def _document_keys() -> list:
+def _document_keys(install_path: str) -> list:
     # The same identity read from a stored document, where empty text means
     # missing, without normalising the whole document first.
-    return _dedup_keys(blank_to_null(F.col("source")), blank_to_null(F.col("json.installID")))
+    return _dedup_keys(blank_to_null(F.col("source")), blank_to_null(F.col(install_path)))
 
 
 def copy_rank(events: DataFrame) -> DataFrame:
@@ -42,14 +42,14 @@ def copy_rank(events: DataFrame) -> DataFrame:
     return events.withColumn("_copy_rank", F.row_number().over(order))
 
 
-def dedup_documents(docs: DataFrame) -> DataFrame:
+def dedup_documents(docs: DataFrame, install_path: str = "json.installID") -> DataFrame:
     """:func:`dedup_events` applied to stored documents before normalisation.
 
     The key needs only the file, offset and install, so copies are dropped
     before the per-row parsing of normalisation runs, and that parsing runs
     after the shuffle, spread over all shuffle partitions.
     """
-    return _first_per_group(docs, _document_keys())
+    return _first_per_group(docs, _document_keys(install_path))
 
 
 def _first_per_group(events: DataFrame, keys: list) -> DataFrame:
@@ -84,15 +84,6 @@ def dedup_by_position(events: DataFrame) -> DataFrame:
     return _first_per_group(events, ["source", "byte_offset", "install_id"])
 
 
-def insert_new(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of a deduplicated ``batch`` whose ``event_key`` is absent from ``target``.
-
-    Existing rows win; appending the result to the target keeps one row per
-    key. Both inputs carry ``event_key``.
-    """
-    return dedup_events(batch).join(target.select("event_key"), "event_key", "left_anti")
-
-
 def count_events(events: DataFrame) -> DataFrame:
     """The single figure the cleaner reports: how many events."""
     return events.agg(F.count(F.lit(1)).alias("events"))

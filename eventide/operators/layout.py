@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide import schema
+from eventide.functions import whole_json
 
 
 def leaf(path: str) -> Column:
@@ -24,8 +25,8 @@ def leaf(path: str) -> Column:
 
 
 def is_json_array(text: Column) -> Column:
-    """True when the text is a JSON array."""
-    return F.json_array_length(text).isNotNull()
+    """True when the text as a whole is a JSON array."""
+    return F.when(text.rlike(r"^\s*\["), whole_json(text).isNotNull()).otherwise(False)
 
 
 def value_scalar(value: Column) -> Column:
@@ -34,9 +35,8 @@ def value_scalar(value: Column) -> Column:
 
 
 def value_first(value: Column) -> Column:
-    """First element, as text, of a ``value`` holding a JSON array; else NULL."""
-    first = F.try_variant_get(F.try_parse_json(value), "$[0]", "string")
-    return F.when(is_json_array(value), first)
+    """First element of a ``value`` holding a JSON array, numbers as spelled; else NULL."""
+    return F.when(is_json_array(value), F.get(F.from_json(value, "array<string>"), 0))
 
 
 def has_path(df_schema, path: str) -> bool:
@@ -110,6 +110,34 @@ def flatten_events(docs: DataFrame) -> DataFrame:
     return docs.select(*cols)
 
 
+def documents_of_extract(flat: DataFrame) -> DataFrame:
+    """Rows of a flat extract as nested documents, the reverse of :func:`flatten_events`.
+
+    An extract has no ``doc_id``, and of an array in ``value`` only the first element.
+    """
+    def text(path: str) -> Column:
+        return F.col(schema.flat_name(path))
+
+    def fields(prefix: str, names: list[str]) -> list[Column]:
+        out = []
+        for name in names:
+            c = text(f"{prefix}.{name}") if name != "modifierKeys" else F.array(
+                *[text(f"{prefix}.{name}.{i}") for i in range(schema.MODIFIER_SLOTS)])
+            if name == "value":
+                first = text(f"{prefix}.value.0")
+                c = F.coalesce(c, F.when(first.isNotNull(), F.to_json(F.array(first))))
+            out.append(c.alias(name))
+        return out
+
+    data = fields("json.data", schema.DATA_LEAVES) + [
+        F.struct(*fields("json.data.error", schema.ERROR_LEAVES)).alias("error")]
+    return flat.select(
+        F.try_to_timestamp("at_timestamp").alias("ingest_ts"), "source",
+        F.col("byte_offset").try_cast("bigint").alias("byte_offset"), F.col("type").alias("input_type"),
+        F.struct(*fields("beat", schema.BEAT_LEAVES)).alias("beat"),
+        F.struct(*fields("json", schema.HEADER_LEAVES), F.struct(*data).alias("data")).alias("json"))
+
+
 DEFAULT_DROPPED = ["source", "prospector", "input", "host", "json.level"]
 
 

@@ -8,57 +8,55 @@ from pyspark.sql import functions as F
 from eventide import schema
 from eventide.functions import (blank_to_null, epoch_time, modifier_keys, parse_long,
                                 schema_version, version_below)
-from eventide.operators.layout import leaf, value_first, value_scalar
+from eventide.operators.layout import has_path, leaf, value_first, value_scalar
 
 
 def _data(name: str) -> Column:
     return leaf(f"json.data.{name}")
 
 
-def normalize_events(docs: DataFrame) -> DataFrame:
+Mapping = dict[str, tuple[str, str]]
+
+
+def normalize_events(docs: DataFrame, mapping: Mapping | None = None) -> DataFrame:
     """Select, rename and type the known fields of each document.
 
+    ``mapping`` says where each column is stored and its type (see
+    :func:`eventide.schema.default_mapping`); a field that the documents lack is NULL.
     Empty text becomes NULL first. Time text becomes ``event_ms``; integer
     fields become bigint (malformed -> NULL); modifier keys are joined; a
     ``value`` holding a JSON array is split into ``value``/``value_first``.
     One row per document; ``session_duration`` is left NULL.
     """
-    b = blank_to_null
-    text = {
-        "source": b(F.col("source")),
-        "input_type": b(F.col("input_type")),
-        "hostname": b(leaf("beat.hostname")),
-        "shipper_name": b(leaf("beat.name")),
-        "install_id": b(leaf("json.installID")),
-        "event_time": b(leaf("json.timestamp")),
-        "event": b(leaf("json.event")),
-        "module": b(leaf("json.module")),
-        "level": b(leaf("json.level")),
-        "schema_version": schema_version(leaf("beat.version"), leaf("json.version")),
-        "event_ms": epoch_time(leaf("json.timestamp")),
-        "session_id": b(_data("session")),
-        "user_key": b(_data("userKey")),
-        "user_token": b(_data("userToken")),
-        "button": parse_long(_data("button")),
-        "distance": parse_long(_data("distance")),
-        "key_time": parse_long(_data("keyTime")),
-        "modifier_keys": modifier_keys(F.transform(_data("modifierKeys"), b)),
-        "value": b(value_scalar(_data("value"))),
-        "value_first": b(value_first(_data("value"))),
+    mapping = schema.default_mapping() if mapping is None else mapping
+
+    def stored(column: str) -> Column:
+        path = mapping.get(column, ("", ""))[0]
+        return leaf(path) if has_path(docs.schema, path) else F.lit(None)
+
+    def text(column: str) -> Column:
+        return stored(column).cast("string")
+
+    derived = {
+        "schema_version": schema_version(text("shipper_version"), text("declared_version")),
+        "event_ms": epoch_time(text("event_time")),
+        "modifier_keys": modifier_keys(F.transform(stored("modifier_keys").cast("array<string>"), blank_to_null)),
+        "value": blank_to_null(value_scalar(text("value"))),
+        "value_first": blank_to_null(value_first(text("value"))),
         "session_duration": F.lit(None).cast("bigint"),
     }
-    for leaf_name in schema.DATA_LEAVES:
-        col_name = schema.DATA_RENAMES.get(leaf_name, schema.snake(leaf_name))
-        if col_name not in text and leaf_name not in ("modifierKeys", "value"):
-            text[col_name] = b(_data(leaf_name))
-    for leaf_name in schema.ERROR_LEAVES:
-        text[f"error_{schema.snake(leaf_name)}"] = b(leaf(f"json.data.error.{leaf_name}"))
     cols = []
-    for name, dtype in schema.TELEMETRY_SCHEMA:
-        if name in ("doc_id", "ingest_ts", "byte_offset"):
-            cols.append(F.col(name))
+    for name, default_type in schema.TELEMETRY_SCHEMA:
+        kind = mapping.get(name, ("", default_type))[1]
+        if name in derived:
+            c = derived[name]
+        elif name in ("doc_id", "ingest_ts", "byte_offset"):
+            c = stored(name).cast(kind)
+        elif kind == "bigint":
+            c = parse_long(text(name))
         else:
-            cols.append(text[name].cast(dtype).alias(name))
+            c = blank_to_null(text(name)).cast(kind)
+        cols.append(c.alias(name))
     return docs.select(*cols)
 
 

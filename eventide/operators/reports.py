@@ -12,6 +12,10 @@ REPORT_COLUMNS = ["doc_id", "utc_time", "local_time", "hostname", "install_id",
                   "event", "module", "session_id", "user_key", "session_duration", "duration",
                   "solution_id", "exe", "key_time", "key", "distance", "button", "error"]
 
+# The telemetry columns that the report shows.
+REPORT_INPUT = ["doc_id", "event_time", "event_ms", "error_message"] + [
+    c for c in REPORT_COLUMNS if c not in ("doc_id", "utc_time", "local_time", "error")]
+
 
 def event_report(events: DataFrame, identity: str = "user_key") -> DataFrame:
     """One readable row per event, 18 columns plus ``doc_id``.

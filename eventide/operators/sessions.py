@@ -23,9 +23,6 @@ from eventide.schema import RESTART, SESSION_START, SESSION_STOP
 
 DEFAULT_BUCKET_MS = 3_600_000
 
-SESSION_FIELDS = ["install_id", "session_id", "start_ms", "user_key", "stop_ms",
-                  "duration_s", "implied"]
-
 
 def bucket_of(ms_col, bucket_ms: int = DEFAULT_BUCKET_MS):
     """Time bucket number of epoch milliseconds."""
@@ -72,6 +69,20 @@ def pair_sessions_global(events: DataFrame) -> DataFrame:
             .select("install_id", "session_id", "start_ms", "user_token", "stop_ms"))
 
 
+def latest_stops_global(events: DataFrame) -> DataFrame:
+    """Legacy session starts with the latest stop of their session id, one row per start.
+
+    Covers the same times as all pairs of :func:`pair_sessions_global`, whose number grows
+    with the square of the installs that reuse an id. Starts without any stop give no row.
+    """
+    starts = (events.where((F.col("event") == SESSION_START) & F.col("session_id").isNotNull())
+              .select("install_id", "session_id", F.col("event_ms").alias("start_ms"), "user_token"))
+    stops = (events.where((F.col("event") == SESSION_STOP) & F.col("session_id").isNotNull())
+             .groupBy("session_id").agg(F.max("event_ms").alias("stop_ms")))
+    return (starts.join(stops, "session_id")
+            .select("install_id", "session_id", "start_ms", "user_token", "stop_ms"))
+
+
 def unclosed_sessions(events: DataFrame) -> DataFrame:
     """Session starts that no stop closes.
 

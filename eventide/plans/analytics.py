@@ -12,22 +12,18 @@ from pyspark.sql import functions as F
 from eventide.functions import blank_to_null, utc_date
 from eventide.operators import reports
 from eventide.operators.dedup import copy_rank
+from eventide.operators.ordering import by_event_time
 from eventide.operators.profiles import installation_profiles
 from eventide.operators.sessions import build_sessions
-from eventide.plans.cleaning import cleaned, deduplicated, shared_deduplicated
-from eventide.session import new_work_dir
+from eventide.plans.cleaning import deduplicated, enriched
+from eventide.session import materialize, new_work_dir
 from eventide.sources.csv import export_csv
 from eventide.sources.tables import shipped_events
 
 
-def _telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned(spark, tables_dir).telemetry
-
-
 def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = shared_deduplicated(spark, tables_dir).select(
-        "install_id", "event", "event_ms", "session_id", "user_key")
-    return build_sessions(ev)
+    return build_sessions(materialize(deduplicated(spark, tables_dir).select(
+        "install_id", "event", "event_ms", "session_id", "user_key")))
 
 
 def daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +59,8 @@ def approx_daily_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct user keys per UTC event day, after enrichment."""
-    return reports.approx_daily_distinct(_telemetry(spark, tables_dir), "user_key", "users_est")
+    return reports.approx_daily_distinct(enriched(
+        spark, tables_dir, ["user_key", "event_ms"]), "user_key", "users_est")
 
 
 def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,30 +80,36 @@ def daily_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def events_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session of the cleaned events: events, names and time span."""
-    return reports.events_per_session(_telemetry(spark, tables_dir))
+    return reports.events_per_session(enriched(
+        spark, tables_dir, ["install_id", "session_id", "event", "event_ms"]))
 
 
 def user_key_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user key: events, sessions, installs and activity span."""
-    return reports.user_key_activity(_telemetry(spark, tables_dir))
+    return reports.user_key_activity(enriched(
+        spark, tables_dir, ["user_key", "install_id", "session_id", "event_ms"]))
 
 
 def solution_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per assistive solution: events, installs, users and sessions."""
-    return reports.solution_usage(_telemetry(spark, tables_dir))
+    return reports.solution_usage(enriched(
+        spark, tables_dir, ["solution_id", "install_id", "user_key", "session_id"]))
 
 
 def error_events_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Application errors with their session and user."""
-    return reports.error_events(_telemetry(spark, tables_dir))
+    return reports.error_events(enriched(
+        spark, tables_dir, ["event", *reports.ERROR_COLUMNS]))
 
 
 def current_event_report(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """The readable report of every cleaned event, also written as headed CSV."""
-    report = reports.event_report(cleaned(spark, tables_dir, ordered=True).telemetry)
-    export_csv(report, out_dir or new_work_dir(spark, "current-report"))
-    return report
+    events = enriched(spark, tables_dir, reports.REPORT_INPUT)
+    events = by_event_time(materialize(events, "report-events"))
+    ordered = reports.event_report(events)
+    export_csv(ordered, out_dir or new_work_dir(spark, "current-report-csv"))
+    return ordered
 
 
 def replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ session ids, and the user-key backfill must see the assigned ones.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,16 @@ from pyspark.sql import functions as F
 
 from eventide.operators.dedup import dedup_documents, with_event_key
 from eventide.operators.enrich import best_session, session_user_keys
-from eventide.operators.normalize import normalize_events, upgrade_user_keys
+from eventide.operators.normalize import Mapping, normalize_events, upgrade_user_keys
 from eventide.operators.ordering import by_event_time
 from eventide.operators.profiles import installation_profiles
 from eventide.operators.sessions import DEFAULT_BUCKET_MS, build_sessions
-from eventide.schema import TELEMETRY_COLUMNS
+from eventide.schema import TELEMETRY_COLUMNS, default_mapping
 from eventide.session import materialize, new_work_dir, use_utc
 from eventide.sources.tables import shipped_events
 
+logger = logging.getLogger(__name__)
+
 TELEMETRY_OUTPUT = TELEMETRY_COLUMNS + ["event_key"]
 
 
@@ -34,14 +37,15 @@ class CleanResult:
     installations: DataFrame
 
 
-def store_events(docs: DataFrame) -> DataFrame:
+def store_events(docs: DataFrame, mapping: Mapping | None = None) -> DataFrame:
     """Stored documents normalised to telemetry columns, with ``event_key``."""
-    return with_event_key(normalize_events(docs))
+    return with_event_key(normalize_events(docs, mapping))
 
 
-def deduplicate(docs: DataFrame) -> DataFrame:
+def deduplicate(docs: DataFrame, mapping: Mapping | None = None) -> DataFrame:
     """Stored documents to deduplicated, normalised events with ``event_key``."""
-    return store_events(dedup_documents(docs))
+    install = (mapping or default_mapping())["install_id"][0]
+    return store_events(dedup_documents(docs, install), mapping)
 
 
 def new_events(target: DataFrame, batch_docs: DataFrame) -> DataFrame:
@@ -87,61 +91,66 @@ def apply_enrichment(events: DataFrame, changes: DataFrame) -> DataFrame:
             .drop("assigned", "session_key"))
 
 
-def clean_events(deduped: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
-                 ordered: bool = True) -> CleanResult:
-    """The cleaner over deduplicated, normalised events (with ``event_key``).
+def with_sessions(deduped: DataFrame, columns: list[str], bucket_ms: int = DEFAULT_BUCKET_MS,
+                  out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The named telemetry columns of the enriched events, and their sessions.
 
-    ``deduped`` feeds several branches; pass a materialised table. The
-    sessions feed the assignment and the key lookup, so they are written
-    once here.
+    The sessions feed the assignment and the key lookup, so they are written once here,
+    below ``out_dir`` or to a work folder.
     """
-    sessions = materialize(build_sessions(deduped, bucket_ms), "sessions")
-    installations = installation_profiles(deduped)
+    spark = deduped.sparkSession
+    path = f"{out_dir}/sessions" if out_dir else new_work_dir(spark, "sessions")
+    built = build_sessions(deduped, bucket_ms)
+    built.write.mode("overwrite").parquet(path)
+    sessions = spark.read.schema(built.schema).parquet(path)
     upgraded = upgrade_user_keys(deduped)
-    telemetry = apply_enrichment(upgraded, enrichment(upgraded, sessions, bucket_ms)).select(
-        *TELEMETRY_OUTPUT)
-    return CleanResult(by_event_time(telemetry) if ordered else telemetry, sessions,
-                       installations)
+    enriched_events = apply_enrichment(upgraded, enrichment(upgraded, sessions, bucket_ms))
+    return enriched_events.select(*columns), sessions
 
 
-def read_clean_tables(spark: SparkSession, out_dir: str) -> CleanResult:
-    """Read back the tables written by :func:`write_clean_tables`."""
-    out_dir = out_dir.rstrip("/")
-    return CleanResult(spark.read.parquet(f"{out_dir}/telemetry"),
-                       spark.read.parquet(f"{out_dir}/sessions"),
-                       spark.read.parquet(f"{out_dir}/installations"))
+def clean_events(deduped: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
+                 out_dir: str | None = None) -> CleanResult:
+    """The cleaner over deduplicated, normalised events (with ``event_key``), unordered.
+
+    ``deduped`` feeds several branches; pass a materialised table.
+    """
+    telemetry, sessions = with_sessions(deduped, TELEMETRY_OUTPUT, bucket_ms, out_dir)
+    return CleanResult(telemetry, sessions, installation_profiles(deduped))
 
 
 def run_cleaner(spark: SparkSession, docs: DataFrame, out_dir: str | None = None,
-                bucket_ms: int = DEFAULT_BUCKET_MS) -> tuple[CleanResult, int]:
-    """Clean ``docs``, write the three tables, and return them with the count.
+                bucket_ms: int = DEFAULT_BUCKET_MS, mapping: Mapping | None = None) -> tuple[CleanResult, int]:
+    """Clean ``docs``, write the three tables, and return them with the count of events.
 
-    Sessions are written before telemetry and read back, so enrichment works
-    from the stored sessions rather than recomputing them.
+    The tables below ``out_dir`` are replaced, so a rerun leaves the same state. They are
+    written unsorted; the returned telemetry is ordered by event time.
     """
     use_utc(spark)
-    out_dir = out_dir or new_work_dir(spark, "clean")
-    deduped = materialize(deduplicate(docs))
-    sessions = build_sessions(deduped, bucket_ms)
-    sessions.write.mode("overwrite").parquet(f"{out_dir}/sessions")
-    sessions = spark.read.parquet(f"{out_dir}/sessions")
-    installation_profiles(deduped).write.mode("overwrite").parquet(f"{out_dir}/installations")
-    upgraded = upgrade_user_keys(deduped)
-    telemetry = by_event_time(apply_enrichment(upgraded, enrichment(upgraded, sessions, bucket_ms))
-                             .select(*TELEMETRY_OUTPUT))
-    telemetry.write.mode("overwrite").parquet(f"{out_dir}/telemetry")
-    tables = read_clean_tables(spark, out_dir)
-    return CleanResult(by_event_time(tables.telemetry), tables.sessions, tables.installations), \
-        tables.telemetry.count()
+    out_dir = (out_dir or new_work_dir(spark, "clean")).rstrip("/")
+    result = clean_events(materialize(deduplicate(docs, mapping)), bucket_ms, out_dir=out_dir)
+    for name in ("installations", "telemetry"):
+        getattr(result, name).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    telemetry = spark.read.schema(result.telemetry.schema).parquet(f"{out_dir}/telemetry")
+    installations = spark.read.schema(result.installations.schema).parquet(f"{out_dir}/installations")
+    return CleanResult(by_event_time(telemetry), result.sessions, installations), telemetry.count()
 
 
-def clean_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_telemetry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the store: one typed row per event with its session and user key.
 
-    Writes telemetry, sessions and installations to a fresh folder under the
-    checkpoint root and returns the telemetry, ordered by event time.
+    Replaces telemetry, sessions and installations below ``out_dir`` (or writes them to a
+    fresh work folder), logs the count of events and returns the telemetry, ordered by
+    event time.
     """
-    result, _ = run_cleaner(spark, shipped_events(spark, tables_dir))
+    result, count = run_cleaner(spark, shipped_events(spark, tables_dir), out_dir)
+    logger.info("%d cleaned events", count)
+    return result.telemetry
+
+
+def clean_mapped(spark: SparkSession, docs: DataFrame, mapping: Mapping, out_dir: str | None = None) -> DataFrame:
+    """:func:`clean_telemetry` for documents that name, nest or type their fields otherwise."""
+    result, count = run_cleaner(spark, docs, out_dir, mapping=mapping)
+    logger.info("%d cleaned events", count)
     return result.telemetry
 
 
@@ -151,11 +160,12 @@ def deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deduplicate(shipped_events(spark, tables_dir))
 
 
-def shared_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """:func:`deduplicated`, materialised once for jobs with several branches."""
-    return materialize(deduplicated(spark, tables_dir))
+# What the session logic and the enrichment read.
+SESSION_INPUT = ["doc_id", "install_id", "event", "event_ms", "session_id", "user_key", "value",
+                 "schema_version"]
 
 
-def cleaned(spark: SparkSession, tables_dir: str, ordered: bool = False) -> CleanResult:
-    """The cleaner's three tables over the store, without writing them."""
-    return clean_events(shared_deduplicated(spark, tables_dir), ordered=ordered)
+def enriched(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The named telemetry columns of the cleaned events; only needed ones are written on the way."""
+    needed = list(dict.fromkeys(SESSION_INPUT + columns))
+    return with_sessions(materialize(deduplicated(spark, tables_dir).select(*needed)), columns)[0]

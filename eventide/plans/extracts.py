@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.operators import extract, layout
-from eventide.plans.cleaning import run_cleaner
-from eventide.session import new_work_dir, use_utc
+from eventide.plans.cleaning import logger, run_cleaner
+from eventide.session import materialize, new_work_dir, use_utc
 from eventide.sources import csv, store
 from eventide.sources.tables import shipped_events
 
@@ -34,6 +35,13 @@ def extract_where(spark: SparkSession, tables_dir: str,
                                                         predicate))
 
 
+def _exported(flat: DataFrame, out_dir: str) -> DataFrame:
+    """Write an extract as CSV; its rows are computed once and returned as they were."""
+    rows = materialize(flat, "extract")
+    csv.export_extract(rows, out_dir)
+    return rows
+
+
 def extract_by_query(spark: SparkSession, tables_dir: str,
                      predicate: Column | str = DEFAULT_PREDICATE,
                      out_dir: str | None = None) -> DataFrame:
@@ -41,8 +49,7 @@ def extract_by_query(spark: SparkSession, tables_dir: str,
     use_utc(spark)
     flat = layout.flatten_events(extract.extract_where(shipped_events(spark, tables_dir),
                                                        predicate))
-    csv.export_extract(flat, out_dir or new_work_dir(spark, "extract-query"))
-    return flat
+    return _exported(flat, out_dir or new_work_dir(spark, "extract-query"))
 
 
 def drop_envelope_fields(spark: SparkSession, tables_dir: str,
@@ -93,15 +100,13 @@ def store_extract_period(spark: SparkSession, store_dir: str, selector: str = "2
     """A period's documents, flattened and written as a headed CSV extract."""
     use_utc(spark)
     docs = extract.extract_period(store.read_store(spark, store_dir), selector, now)
-    flat = layout.flatten_events(docs)
-    csv.export_extract(flat, out_dir or new_work_dir(spark, "extract-period"))
-    return flat
+    return _exported(layout.flatten_events(docs), out_dir or new_work_dir(spark, "extract-period"))
 
 
 def store_scan_mixed(spark: SparkSession, store_dir: str) -> DataFrame:
     """All days of a store whose days hold different field sets, as one table."""
     use_utc(spark)
-    return layout.document_layout(store.read_store(spark, store_dir, merge_schema=True))
+    return layout.document_layout(store.read_store(spark, store_dir))
 
 
 def store_clean_period(spark: SparkSession, store_dir: str, selector: str = "2024.04",
@@ -122,3 +127,21 @@ def store_clean_period(spark: SparkSession, store_dir: str, selector: str = "202
 def combine_extracts(spark: SparkSession, extract_dirs: list[str]) -> DataFrame:
     """Several CSV extracts with differing headers as one all-text table."""
     return csv.combine_extracts(spark, extract_dirs)
+
+
+def clean_extracts(spark: SparkSession, extract_dirs: list[str], out_dir: str | None = None) -> DataFrame:
+    """Clean several CSV extracts together; sessions may span them.
+
+    Writes the cleaned events as headed CSV and sessions and installations as tables below
+    ``out_dir``, and returns the events ordered by time. An extract has no document ids, so
+    rows are numbered anew and these numbers left out.
+    """
+    use_utc(spark)
+    out_dir = (out_dir or new_work_dir(spark, "clean-extracts")).rstrip("/")
+    docs = layout.documents_of_extract(csv.combine_extracts(spark, extract_dirs))
+    numbered = materialize(docs.withColumn("doc_id", F.monotonically_increasing_id()), "extract-documents")
+    result, count = run_cleaner(spark, numbered, out_dir)
+    logger.info("%d cleaned events", count)
+    events = result.telemetry.drop("doc_id", "event_key")
+    csv.export_csv(events, f"{out_dir}/telemetry-csv")
+    return events

@@ -22,22 +22,22 @@ _NEEDED = ["doc_id", "event_time", "event_ms", "hostname", "install_id", "level"
 
 
 def legacy_report(docs: DataFrame) -> DataFrame:
-    """The legacy cleaner over stored documents, as an ordered report."""
+    """The legacy cleaner over stored documents, as a report in no order."""
     rows = materialize(normalize_events(dedup_documents_by_position(docs)).select(*_NEEDED))
-    pairs = materialize(sessions.pair_sessions_global(rows), "legacy-pairs")
+    pairs = materialize(sessions.latest_stops_global(rows), "legacy-sessions")
     stamped = enrich.stop_durations(rows, per_install=False)
     moved = enrich.reassign_sessions_legacy(stamped, pairs)
     filled = enrich.backfill_user_token(moved, pairs)
     report = reports.event_report(filled, identity="user_token").withColumnRenamed(
         "user_key", "user_token")
-    return by_event_text(report.withColumn("event_time", F.col("utc_time"))) \
-        .select(*LEGACY_REPORT_COLUMNS)
+    return report.select(*LEGACY_REPORT_COLUMNS)
 
 
 def legacy_event_report(spark: SparkSession, tables_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Legacy report of the store, written as headed CSV in event-text order."""
     use_utc(spark)
-    report = legacy_report(shipped_events(spark, tables_dir))
-    export_csv(report, out_dir or new_work_dir(spark, "legacy-report"))
+    report = by_event_text(materialize(legacy_report(shipped_events(spark, tables_dir)), "legacy-report")
+                           .withColumn("event_time", F.col("utc_time"))).drop("event_time")
+    export_csv(report, out_dir or new_work_dir(spark, "legacy-report-csv"))
     return report

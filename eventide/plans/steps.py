@@ -211,7 +211,7 @@ def orphan_session_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session of every event: stored, or the covering session when untagged."""
     ev = _timeline(spark, tables_dir)
-    return (enrich.assign_sessions(ev, sessions.build_sessions(ev))
+    return (enrich.assign_sessions(ev, materialize(sessions.build_sessions(ev), "sessions"))
             .select("doc_id", "install_id", "event_ms", "session_id"))
 
 
@@ -219,8 +219,8 @@ def multi_session_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Untagged events inside more than one session, with the chosen one."""
     ev = _timeline(spark, tables_dir)
     untagged = ev.where(F.col("session_id").isNull())
-    best = enrich.best_session(untagged, sessions.build_sessions(ev), ["implied", "start_ms"],
-                               count=True)
+    best = enrich.best_session(untagged, materialize(sessions.build_sessions(ev), "sessions"),
+                               ["implied", "start_ms"], count=True)
     return (best.where(F.col("covering") > 1)
             .join(untagged.select("doc_id", "event_ms"), "doc_id")
             .select("doc_id", "install_id", "event_ms",
@@ -243,14 +243,14 @@ def _legacy_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reassign_sessions_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy assignment: non-boundary events take their covering session."""
     ev = _legacy_timeline(spark, tables_dir)
-    return (enrich.reassign_sessions_legacy(ev, sessions.pair_sessions_global(ev))
+    return (enrich.reassign_sessions_legacy(ev, materialize(sessions.latest_stops_global(ev), "legacy-sessions"))
             .select("doc_id", "session_id"))
 
 
 def backfill_user_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy: user token of every event from its session id."""
     ev = _legacy_timeline(spark, tables_dir)
-    pairs = materialize(sessions.pair_sessions_global(ev), "legacy-pairs")
+    pairs = materialize(sessions.latest_stops_global(ev), "legacy-sessions")
     moved = enrich.reassign_sessions_legacy(ev, pairs)
     return enrich.backfill_user_token(moved, pairs).select("doc_id", "session_id", "user_token")
 

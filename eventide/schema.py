@@ -106,8 +106,37 @@ DATA_RENAMES = {
     "coreVersion": "ver_core", "platformVersion": "ver_platform",
 }
 
-SESSION_COLUMNS = ["install_id", "session_id", "start_ms", "user_key", "stop_ms",
-                   "duration_s", "implied"]
+
+def default_mapping() -> dict[str, tuple[str, str]]:
+    """Where each telemetry column is stored, and its type: ``{column: (path, type)}``.
+
+    ``shipper_version`` and ``declared_version`` decide the schema version. ``value`` also
+    gives ``value_first``, and ``event_time`` also gives ``event_ms``. Copy and change the
+    mapping to clean documents of another layout.
+    """
+    types = dict(TELEMETRY_SCHEMA)
+    mapping = {c: (c, types[c]) for c in DOCUMENT_ENVELOPE}
+    mapping |= {"hostname": ("beat.hostname", "string"), "shipper_name": ("beat.name", "string"),
+                "shipper_version": ("beat.version", "string"), "declared_version": ("json.version", "string"),
+                "install_id": ("json.installID", "string"), "event_time": ("json.timestamp", "string")}
+    mapping |= {c: (f"json.{c}", "string") for c in ("event", "module", "level")}
+    for name in DATA_LEAVES:
+        column = DATA_RENAMES.get(name, snake(name))
+        mapping[column] = (f"json.data.{name}", types[column])
+    return mapping | {f"error_{snake(name)}": (f"json.data.error.{name}", "string") for name in ERROR_LEAVES}
+
+
+def document_ddl() -> str:
+    """Types of all fields that stored documents can have, for reading them without a look
+    into the files."""
+    def text(names: list[str]) -> str:
+        return ", ".join(f"`{n}`: {'array<string>' if n == 'modifierKeys' else 'string'}" for n in names)
+
+    data = f"{text(DATA_LEAVES)}, error: struct<{text(ERROR_LEAVES)}>"
+    return (f"doc_id bigint, ingest_ts timestamp, source string, byte_offset bigint, input_type string, "
+            f"beat struct<{text(BEAT_LEAVES)}>, json struct<{text(HEADER_LEAVES)}, data: struct<{data}>>")
+
+
 PROFILE_COLUMNS = ["ver_app", "ver_core", "ver_platform", "ver_collector", "cpu",
                    "cores", "memory", "resolution", "scale", "os_release",
                    "os_edition", "os_bits", "system_mfr", "system_name"]

@@ -31,8 +31,12 @@ def build_session(app_name: str = "eventide", master: str | None = None,
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All dates, days and formatted times of the engine are UTC."""
+    """All dates, days and formatted times of the engine are UTC.
+
+    Also lets objects in collected lines repeat a key; the last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -68,4 +72,4 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -31,3 +31,11 @@ def data_dir():
 @pytest.fixture(scope="session")
 def small_tables(data_dir):
     return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def full_clean(spark, small_tables):
+    """The cleaner's tables over the small store, shared by all tests."""
+    from eventide.plans.cleaning import run_cleaner
+    from eventide.sources.tables import shipped_events
+    return run_cleaner(spark, shipped_events(spark, small_tables))[0]

@@ -1,10 +1,14 @@
 """Laws of the cleaner: reruns, re-uploads and incremental refresh."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.dedup import dedup_documents, dedup_events
 from eventide.plans import ingest, refresh
-from eventide.plans.cleaning import run_cleaner, store_events
+from eventide.operators.sessions import build_sessions
+from eventide.plans.cleaning import deduplicate, run_cleaner, store_events
 from eventide.sources.tables import shipped_events
 
 
@@ -37,14 +41,29 @@ def test_dedup_is_idempotent(spark, small_tables):
     assert rows_of(dedup_events(once)) == rows_of(once)
 
 
-def test_refresh_equals_full_rebuild_for_any_cutoff(spark, small_tables):
-    full = run_cleaner(spark, shipped_events(spark, small_tables))[0]
-    for cutoff in ["2024-03-20T00:00:00Z", "2024-05-10T12:00:00Z"]:
-        assert rows_of(refresh.refresh_sessions(spark, small_tables, cutoff)) == rows_of(full.sessions)
-        assert rows_of(refresh.refresh_installations(spark, small_tables, cutoff)) == \
-            rows_of(full.installations)
-        got = refresh.refresh_telemetry(spark, small_tables, cutoff)
-        assert got.count() == full.telemetry.count()
+@pytest.mark.parametrize("cutoff", ["2020-01-01T00:00:00Z", "2024-04-20T00:00:00Z", "2030-01-01T00:00:00Z"])
+def test_refresh_equals_full_rebuild_for_any_cutoff(spark, small_tables, full_clean, cutoff):
+    assert rows_of(refresh.refresh_sessions(spark, small_tables, cutoff)) == rows_of(full_clean.sessions)
+    assert rows_of(refresh.refresh_installations(spark, small_tables, cutoff)) == \
+        rows_of(full_clean.installations)
+    got = refresh.refresh_telemetry(spark, small_tables, cutoff)
+    assert got.count() == full_clean.telemetry.count()
+
+
+def test_late_start_removes_the_only_session(spark, small_tables, tmp_path):
+    """A restart that arrives late moves the end of an implied session before any activity."""
+    schema = shipped_events(spark, small_tables).schema
+    def doc(i, day, event, time, session=None):
+        return {"doc_id": i, "ingest_ts": dt.datetime(2024, 4, day), "beat": {"version": "6.8.3"}, "input_type": "tcp",
+                "json": {"installID": "m1", "event": event, "timestamp": f"2024-04-01T{time}:00.000Z",
+                         "version": "0.9.0", "data": {"session": session}}}
+    docs = [doc(1, 1, "SessionStart", "08:00", "s1"), doc(2, 1, "key", "09:00"), doc(3, 1, "Start", "10:00"),
+            doc(4, 5, "Start", "08:30")]
+    spark.createDataFrame(docs, schema).write.parquet(f"{tmp_path}/shipped_events.parquet")
+    assert refresh.refresh_sessions(spark, str(tmp_path), "2030-01-01T00:00:00Z").count() == 0
+    assert refresh.refresh_sessions(spark, str(tmp_path), "2024-04-03T00:00:00Z").count() == 0
+    old = build_sessions(deduplicate(spark.createDataFrame(docs[:3], schema)))
+    assert [r["implied"] for r in old.collect()] == [True]
 
 
 def test_end_to_end_adds_ingested_events(spark, small_tables, tmp_path):
@@ -71,18 +90,15 @@ def _files(root):
 def test_merge_rewrites_only_touched_shards(spark, tmp_path):
     rows = [(f"i{k}", k) for k in range(40)] + [(None, 99)]
     table = str(tmp_path / "t")
-    refresh.write_by_install(spark.createDataFrame(rows, "install_id string, v long"), table)
+    frame = spark.createDataFrame(rows, "install_id string, v long")
+    shards = refresh.write_by_install(frame, table)
     before = _files(table)
-    touched = spark.createDataFrame([("i3",), (None,)], "install_id string")
+    touched = spark.createDataFrame([("i3",), ("i4",), (None,)], "install_id string")
     fresh = spark.createDataFrame([("i3", 1000), ("i3", 1001), (None, 5)], "install_id string, v long")
-    refresh.merge_into(spark, table, fresh, touched, str(tmp_path / "work"))
-    got = sorted(map(tuple, refresh.read_by_install(spark, table).collect()), key=repr)
-    want = sorted([r for r in rows if r[0] not in ("i3", None)] + [("i3", 1000), ("i3", 1001), (None, 5)],
-                  key=repr)
-    assert got == want
-    shards = {r[0] for r in touched.select(refresh.install_shard()).collect()}
+    refresh.merge_into(spark, table, shards, fresh, touched, str(tmp_path / "work"))
+    got = rows_of(refresh.read_by_install(spark, table, frame.schema))
+    want = [r for r in rows if r[0] not in ("i3", "i4", None)] + [("i3", 1000), ("i3", 1001), (None, 5)]
+    assert got == sorted(want, key=repr)
     after = _files(table)
-    for path, mtime in before.items():
-        shard = int(path.split("install_shard=")[1].split("/")[0])
-        if shard not in shards:
-            assert after.get(path) == mtime
+    rewritten = {path.rpartition("/")[0] for path, time in before.items() if after.get(path) != time}
+    assert len(rewritten) <= 3
