@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import blank_to_null, utc_date
-from eventide.operators import reports
+from eventide.operators import reports, stability
 from eventide.operators.dedup import copy_rank
 from eventide.operators.ordering import by_event_time
 from eventide.operators.profiles import installation_profiles
@@ -22,8 +22,7 @@ from eventide.sources.tables import shipped_events
 
 
 def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_sessions(materialize(deduplicated(spark, tables_dir).select(
-        "install_id", "event", "event_ms", "session_id", "user_key")))
+    return build_sessions(_session_events(spark, tables_dir))
 
 
 def daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,3 +123,34 @@ def replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.when(~dropped, F.lit(1))).alias("kept"),
                  F.count(F.when(dropped, F.lit(1))).alias("dropped"),
                  F.countDistinct(F.when(dropped, F.col("source"))).alias("files_replayed")))
+
+
+def _session_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(deduplicated(spark, tables_dir).select(
+        "install_id", "event", "event_ms", "session_id", "user_key"))
+
+
+def session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per install, the idle time between sessions: a machine left on has gaps without restart."""
+    events = _session_events(spark, tables_dir)
+    return stability.session_gaps(events, materialize(build_sessions(events), "sessions"))
+
+
+def restart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per install and day, application restarts for each hour of sessions."""
+    events = _session_events(spark, tables_dir)
+    return stability.restart_rate(events, materialize(build_sessions(events), "sessions"))
+
+
+def errors_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per running application version, how often errors occur and on how many installs."""
+    return stability.errors_by_version(deduplicated(spark, tables_dir))
+
+
+def setting_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and setting, each value in turn and how long it held."""
+    events = enriched(spark, tables_dir, ["doc_id", "user_key", "solution_id", "name", "event_ms"]).where(
+        "user_key is not null and solution_id is not null and name is not null and event_ms is not null")
+    # the events hold the first element of a list only, the documents the whole of it
+    values = shipped_events(spark, tables_dir).select("doc_id", blank_to_null(F.col("json.data.value")).alias("value"))
+    return stability.setting_history(events.join(values, "doc_id"))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.operators.decode import STORE_ROW_COLUMNS, store_rows
+from eventide.operators.decode import STORE_ROW_COLUMNS, STORE_ROW_FIELDS, store_rows
+from eventide.plans.ingest import file_rows
 from eventide.session import use_utc
 from eventide.sources import logs
 
@@ -79,7 +80,8 @@ def start_store_ingest(spark: SparkSession, lines_dir: str, records_dir: str, st
 
 def read_ingested(spark: SparkSession, store_dir: str) -> DataFrame:
     """The store written by the streaming ingest, in the batch ingest's columns."""
-    return spark.read.parquet(store_dir).select(*STORE_ROW_COLUMNS)
+    return spark.read.schema(f"{STORE_ROW_FIELDS}, ingest_date date, {BATCH_COLUMN} bigint").parquet(
+        store_dir).select(*STORE_ROW_COLUMNS)
 
 
 def drain(spark: SparkSession, lines_dir: str, records_dir: str, store_dir: str,
@@ -90,3 +92,21 @@ def drain(spark: SparkSession, lines_dir: str, records_dir: str, store_dir: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def start_file_ingest(spark: SparkSession, log_dir: str, store_dir: str, checkpoint_dir: str,
+                      max_files: int = 100, available_now: bool = False,
+                      interval: str = "5 seconds") -> StreamingQuery:
+    """:func:`eventide.plans.ingest.ingest_log_files` for files as they land."""
+    use_utc(spark)
+    files = (spark.readStream.schema(logs.LOG_FILE_FIELDS).option("wholetext", True)
+             .option("maxFilesPerTrigger", max_files).text(log_dir))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        use_utc(batch.sparkSession)
+        (file_rows(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ingest_date", BATCH_COLUMN).parquet(store_dir))
+
+    writer = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()

@@ -1,9 +1,11 @@
 """Keeping the deduplicated telemetry table current from the store as a stream.
 
 Each micro-batch deduplicates its documents and appends those whose event key
-is not yet in the table, so existing rows win. A batch writes only its own
-``ingest_batch`` folder and compares against earlier batches only, so a batch
-replayed after a failure rewrites exactly the same rows and adds nothing.
+is not yet in the table, so existing rows win. Only lines of one log file can share a
+key, so the table is split by a hash of the file and a batch is compared with the parts
+of its own files. A batch writes only its own ``ingest_batch`` folders and compares
+against earlier batches only, so a batch replayed after a failure rewrites exactly the
+same rows and adds nothing.
 """
 
 from __future__ import annotations
@@ -11,32 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from eventide.plans.cleaning import new_events
-from eventide.plans.refresh import REFRESH_COLUMNS
-from eventide.session import use_utc
+from eventide.plans.cleaning import deduplicate
+from eventide.plans.refresh import REFRESH_COLUMNS, REFRESH_FIELDS
+from eventide.session import materialize, use_utc
 
 BATCH_COLUMN = "ingest_batch"
+PART_COLUMN = "file_part"
+PARTS = 256
 
 
-def _earlier_rows(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        table = spark.read.parquet(table_dir)
-    except AnalysisException:
-        return None
-    return table.where(F.col(BATCH_COLUMN) < F.lit(batch_id))
+def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema(f"{REFRESH_FIELDS}, {PART_COLUMN} int, {BATCH_COLUMN} bigint").parquet(table_dir)
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Append the batch's events whose key the table does not hold yet."""
     spark = batch.sparkSession
     use_utc(spark)
-    earlier = _earlier_rows(spark, table_dir, batch_id)
-    if earlier is None:
-        earlier = spark.createDataFrame([], "event_key string")
-    fresh = new_events(earlier, batch).select(*REFRESH_COLUMNS)
-    fresh.write.mode("overwrite").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")
+    part = F.pmod(F.xxhash64("source"), F.lit(PARTS)).cast("int")
+    events = materialize(deduplicate(batch).select(*REFRESH_COLUMNS, part.alias(PART_COLUMN)), "batch")
+    parts = [r[0] for r in events.where("source is not null").select(PART_COLUMN).distinct().collect()]
+    earlier = _stored(spark, table_dir).where(F.col(PART_COLUMN).isin(parts) & (F.col(BATCH_COLUMN) < batch_id))
+    fresh = events.join(earlier.select("event_key"), "event_key", "left_anti").select(*REFRESH_COLUMNS, PART_COLUMN)
+    (fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PART_COLUMN, BATCH_COLUMN).parquet(table_dir))
 
 
 def start_refresh(spark: SparkSession, store_files_dir: str, table_dir: str,
@@ -44,6 +45,8 @@ def start_refresh(spark: SparkSession, store_files_dir: str, table_dir: str,
                   available_now: bool = False, interval: str = "5 seconds") -> StreamingQuery:
     """Stream stored documents (in arrival order) into the telemetry table."""
     use_utc(spark)
+    # the empty table, so that the first batch has one to compare with
+    spark.createDataFrame([], REFRESH_FIELDS).write.mode("append").parquet(table_dir)
     docs = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
             .parquet(store_files_dir))
     writer = (docs.writeStream
@@ -56,4 +59,4 @@ def start_refresh(spark: SparkSession, store_files_dir: str, table_dir: str,
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The refreshed table in the dedup columns."""
-    return spark.read.parquet(table_dir).select(*REFRESH_COLUMNS)
+    return _stored(spark, table_dir).select(*REFRESH_COLUMNS)
