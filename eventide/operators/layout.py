@@ -36,7 +36,9 @@ def value_scalar(value: Column) -> Column:
 
 def value_first(value: Column) -> Column:
     """First element of a ``value`` holding a JSON array, numbers as spelled; else NULL."""
-    return F.when(is_json_array(value), F.get(F.from_json(value, "array<string>"), 0))
+    number = F.regexp_extract(value, r"^\s*\[\s*(-?[0-9][0-9.eE+-]*)\s*[,\]]", 1)
+    first = F.coalesce(F.nullif(number, F.lit("")), F.get(F.from_json(value, "array<string>"), 0))
+    return F.when(is_json_array(value), first)
 
 
 def has_path(df_schema, path: str) -> bool:

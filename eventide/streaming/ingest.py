@@ -99,8 +99,8 @@ def start_file_ingest(spark: SparkSession, log_dir: str, store_dir: str, checkpo
                       interval: str = "5 seconds") -> StreamingQuery:
     """:func:`eventide.plans.ingest.ingest_log_files` for files as they land."""
     use_utc(spark)
-    files = (spark.readStream.schema(logs.LOG_FILE_FIELDS).option("wholetext", True)
-             .option("maxFilesPerTrigger", max_files).text(log_dir))
+    files = (spark.readStream.schema(logs.LOG_FILE_FIELDS).option("maxFilesPerTrigger", max_files)
+             .text(log_dir, wholetext=True))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)

@@ -46,7 +46,8 @@ def start_refresh(spark: SparkSession, store_files_dir: str, table_dir: str,
     """Stream stored documents (in arrival order) into the telemetry table."""
     use_utc(spark)
     # the empty table, so that the first batch has one to compare with
-    spark.createDataFrame([], REFRESH_FIELDS).write.mode("append").parquet(table_dir)
+    (spark.createDataFrame([], f"{REFRESH_FIELDS}, {PART_COLUMN} int, {BATCH_COLUMN} bigint").write.mode("append")
+     .partitionBy(PART_COLUMN, BATCH_COLUMN).parquet(table_dir))
     docs = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
             .parquet(store_files_dir))
     writer = (docs.writeStream

@@ -2,19 +2,21 @@
 
 The intake receives snapshots of growing files: each snapshot holds the lines
 written so far (``line_no``, ``text``) at ``snapshot_ts``, and ``closed``
-marks the last snapshot of a rotated file. A file is identified by (host,
-path). Per file the stream keeps a small state - the next line to ship and
-its byte offset - so every line is shipped once, with its offset, however
-often it reappears in later snapshots or in a re-landed copy of the file.
+marks the last snapshot of a rotated file. A file is identified by host, path
+and first line, so a new file may take the path of a rotated one; collectors
+begin each file with a time. Per file the stream keeps a small state - the next
+line to ship and its byte offset - so every line is shipped once, with its offset,
+however often it reappears in later snapshots or in a re-landed copy of the file.
 
 The last line of an open file may still be cut off mid-write, so it is held
 back until a later snapshot shows a following line or the file is closed.
-State is one row per file, and each group is the new part of one file, so
-neither grows with the data volume.
+State is one row per path with an entry for each file that had it.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,7 +29,7 @@ from eventide.session import use_utc
 SNAPSHOT_SCHEMA = ("host_name string, file_path string, line_no bigint, text string, "
                    "snapshot_ts timestamp, closed boolean")
 SHIPPED_SCHEMA = "host_name string, file_path string, line_no bigint, byte_offset bigint, text string"
-STATE_SCHEMA = "next_line bigint, next_offset bigint"
+STATE_SCHEMA = "shipped string"
 
 
 def tail_lines(snapshots: DataFrame) -> DataFrame:
@@ -38,26 +40,27 @@ def tail_lines(snapshots: DataFrame) -> DataFrame:
     """
     def _ship_new_lines(key: tuple, batches: Iterator[pd.DataFrame],
                         state: GroupState) -> Iterator[pd.DataFrame]:
-        next_line, next_offset = state.get if state.exists else (0, 0)
-        snap = pd.concat(list(batches), ignore_index=True)
-        closed = bool(snap["closed"].fillna(False).any())
-        latest = (snap.sort_values("snapshot_ts").drop_duplicates("line_no", keep="last")
-                  .sort_values("line_no"))
-        top = latest["line_no"].max()
-        new = latest[(latest["line_no"] >= next_line)
-                     & ((latest["line_no"] < top) | closed)]
-        # Only a gap-free run from the next expected line can be shipped.
-        expected = range(int(next_line), int(next_line) + len(new))
-        run = new[new["line_no"].to_numpy() == list(expected)] if len(new) else new
-        if len(run):
-            lengths = run["text"].map(lambda t: len(t.encode("utf-8")) + 1).astype("int64")
-            offsets = next_offset + lengths.cumsum() - lengths
-            state.update((int(run["line_no"].max()) + 1, int(next_offset + lengths.sum())))
-            yield pd.DataFrame({
-                "host_name": key[0], "file_path": key[1], "line_no": run["line_no"].astype("int64"),
-                "byte_offset": offsets.astype("int64"), "text": run["text"]})
-        elif not state.exists:
-            state.update((int(next_line), int(next_offset)))
+        # what was shipped of each file of this path: {first line: [next line, next offset]}
+        shipped = json.loads(state.get[0]) if state.exists else {}
+        for _, snap in pd.concat(list(batches), ignore_index=True).groupby("snapshot_ts"):
+            lines = snap.drop_duplicates("line_no").sort_values("line_no")
+            texts = lines["text"].tolist()
+            if lines["line_no"].tolist() != list(range(len(texts))):
+                continue  # not from the file's beginning; a later snapshot has it all
+            if not snap["closed"].fillna(False).any():
+                texts.pop()
+            if not texts:
+                continue
+            file = hashlib.sha256(texts[0].encode("utf-8", "surrogatepass")).hexdigest()
+            next_line, next_offset = shipped.get(file, (0, 0))
+            rows = []
+            for number in range(next_line, len(texts)):
+                rows.append((key[0], key[1], number, next_offset, texts[number]))
+                next_offset += len(texts[number].encode("utf-8", "surrogatepass")) + 1
+            if rows:
+                shipped[file] = [len(texts), next_offset]
+                yield pd.DataFrame(rows, columns=["host_name", "file_path", "line_no", "byte_offset", "text"])
+        state.update((json.dumps(shipped),))
 
     return (snapshots.groupBy("host_name", "file_path")
             .applyInPandasWithState(_ship_new_lines, SHIPPED_SCHEMA, STATE_SCHEMA, "append",

@@ -89,3 +89,32 @@ def test_tail_ships_each_line_once(spark, tmp_path):
     query.awaitTermination()
     got = sorted((r["line_no"], r["byte_offset"]) for r in spark.read.parquet(f"{root}/out").collect())
     assert got == [(0, 0), (1, 8), (2, 20), (3, 21), (4, 29)]
+
+
+def test_tail_follows_a_new_file_under_an_old_path(spark, tmp_path):
+    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up lines: the second file takes the path of the first, which later lands again.
+    files = [["one", "two", "three"], ["four", "five"], ["one", "two", "three"]]
+    rows = [("h", "f.log", i, text, t0 + dt.timedelta(hours=k), True)
+            for k, lines in enumerate(files) for i, text in enumerate(lines)]
+    root = str(tmp_path)
+    spark.createDataFrame(rows, tail.SNAPSHOT_SCHEMA).coalesce(1).write.parquet(f"{root}/snaps")
+    tail.start_tail(spark, f"{root}/snaps", f"{root}/out", f"{root}/ckpt", available_now=True).awaitTermination()
+    got = sorted((r["text"], r["byte_offset"]) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [("five", 5), ("four", 0), ("one", 0), ("three", 8), ("two", 4)]
+
+
+def test_text_files_ingest_alike_in_batch_and_stream(spark, tmp_path):
+    # Made-up log text with a carriage return, a byte-order mark, blank lines and a cut-off end.
+    texts = {"a.log": '\ufeff{"event": "x"}\r\n\n {"event":"é"}\n{"event', "b.log": '{"event":"y"} {"event":"z"}\n'}
+    root = str(tmp_path)
+    for name, text in texts.items():
+        folder = tmp_path / "logs" / "host_name=h" / "landed_ts=2024-03-01 10%3A00%3A00" / f"file_path={name}"
+        folder.mkdir(parents=True)
+        (folder / "part.txt").write_bytes(text.encode())
+    got = batch_ingest.ingest_log_files(spark, f"{root}/logs", store_dir=f"{root}/store").collect()
+    assert sorted((r["source"], r["byte_offset"], r["event"], r["corrupt"]) for r in got) == [
+        ("a.log", 0, None, True), ("a.log", 20, "é", False), ("a.log", 36, None, True), ("b.log", 0, None, True)]
+    ingest.start_file_ingest(spark, f"{root}/logs", f"{root}/stream", f"{root}/ckpt", available_now=True).awaitTermination()
+    streamed = spark.read.parquet(f"{root}/stream").select(*batch_ingest.FILE_ROW_COLUMNS).collect()
+    assert sorted(map(tuple, streamed), key=repr) == sorted(map(tuple, got), key=repr)
