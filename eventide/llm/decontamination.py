@@ -1,11 +1,9 @@
 """Finds passages of benchmark items in documents.
 
-A document is read in windows of an item's length. The SimHash fingerprints of the
-windows are looked up in an index of the items that misses none within the radius,
-and the windows found are compared with the item by their word runs.
-
-A window that resembles an item has a word run in common with it. So only windows that
-would put such a run where the item has it are read, which loses no match.
+A document is read in windows of an item's length, and each window is compared with the
+item by the word runs that they have in common. These are counted for all windows at once,
+so the best one is found wherever it begins and in whatever order it has the item's parts.
+An item is only looked for in documents that have enough of its word runs.
 """
 
 from __future__ import annotations
@@ -22,9 +20,6 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5  # words
 SIMILARITY = 0.8
-# Two windows of 50 word runs and similarity 0.8 differ in 9 of 64 bits on average.
-RADIUS = 23
-BLOCKS, BLOCK_BITS = 8, 8
 # Items that are sent to every task at once; further ones follow in further passes.
 BLOCK_CHARS = 64 << 20
 
@@ -50,51 +45,52 @@ def shingle_hashes(words: list[str], size: int, known: dict[str, int]) -> np.nda
     return out
 
 
-def simhash(hashes: np.ndarray) -> np.uint64:
-    """A bit is set if it is set in more than half of the hashes."""
-    bits = np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    return np.packbits(bits.sum(axis=0) * 2 > len(hashes)).view(">u8")[0].astype(np.uint64)
-
-
 class Index(NamedTuple):
-    """Benchmark items of one shingle size, found by fingerprint or by word run."""
+    """Benchmark items of one shingle size, found by word run."""
 
     size: int  # words in a shingle
     ids: list
-    lengths: np.ndarray  # words of each item
-    shingles: list[np.ndarray]
-    prints: np.ndarray
-    runs: np.ndarray  # sorted hashes of all word runs ...
+    lengths: np.ndarray  # shingles of each item
+    runs: np.ndarray  # sorted hashes of each item's different word runs ...
     owners: np.ndarray  # ... the item of each ...
-    places: np.ndarray  # ... and its place there
-    buckets: list[list[np.ndarray]]  # by block and value: items whose block differs in few bits
+    times: np.ndarray  # ... and how often it occurs there
 
 
 def build_index(items: list[tuple[object, list[str]]], size: int) -> Index:
     known: dict[str, int] = {}
     shingles = [shingle_hashes(words, size, known) for _, words in items]
-    prints = np.array([simhash(s) for s in shingles], np.uint64)
-    owners = np.repeat(np.arange(len(items)), [len(s) for s in shingles])
-    places = np.concatenate([np.arange(len(s)) for s in shingles])
-    runs = np.concatenate(shingles)
+    runs, times = zip(*[np.unique(s, return_counts=True) for s in shingles])
+    owners = np.repeat(np.arange(len(items)), [len(r) for r in runs])
+    runs, times = np.concatenate(runs), np.concatenate(times)
     order = np.argsort(runs, kind="stable")
-    values = np.arange(1 << BLOCK_BITS, dtype=np.uint8)
-    buckets = []
-    for block in range(BLOCKS):
-        own = (prints >> np.uint64(block * BLOCK_BITS) & np.uint64(0xFF)).astype(np.uint8)
-        # fingerprints within the radius agree on some block up to its share of the bits
-        near = [np.flatnonzero(np.bitwise_count(own ^ v) <= RADIUS // BLOCKS) for v in values]
-        buckets.append(near)
-    return Index(size, [i for i, _ in items], np.array([len(w) for _, w in items]), shingles, prints,
-                 runs[order], owners[order], places[order], buckets)
+    return Index(size, [i for i, _ in items], np.array([len(s) for s in shingles]),
+                 runs[order], owners[order], times[order])
+
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count says."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
-def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared shingles to all shingles of two texts, each as often as it occurs."""
-    keys, inverse = np.unique(np.concatenate([a, b]), return_inverse=True)
-    n_a = np.bincount(inverse[:len(a)], minlength=len(keys))
-    n_b = np.bincount(inverse[len(a):], minlength=len(keys))
-    return float(np.minimum(n_a, n_b).sum() / np.maximum(n_a, n_b).sum())
+
+def best_window(places: np.ndarray, held: np.ndarray, times: np.ndarray, length: int,
+                n_runs: int) -> tuple[int, int, float]:
+    """First run, number of runs and similarity of the window that is most like an item.
+
+    ``places`` has the places in the document of each word run of the item in turn, ``held``
+    the number of places of each, ``times`` how often the item has it and ``length`` the
+    item's number of runs. Windows at the end of the document's ``n_runs`` are shorter.
+    The similarity is the share of common runs in all runs, each as often as it occurs.
+    """
+    times = np.repeat(times, held)
+    # A run counts in a window unless the window has it as often as the item before this place.
+    nth = _ranges(np.zeros_like(held), held)
+    before = np.where(nth >= times, places[np.maximum(np.arange(len(places)) - times, 0)], -1)
+    first = np.maximum(np.maximum(places - length, before) + 1, 0)
+    common = np.cumsum(np.bincount(first, minlength=n_runs + 1) - np.bincount(places + 1, minlength=n_runs + 1))[:-1]
+    sizes = np.minimum(length, n_runs - np.arange(n_runs))
+    similarity = common / (length + sizes - common)
+    best = int(similarity.argmax())
+    return best, int(sizes[best]), float(similarity[best])
 
 
 def find_items(words: list[str], index: Index, known: dict[str, int]) -> list[tuple]:
@@ -104,23 +100,25 @@ def find_items(words: list[str], index: Index, known: dict[str, int]) -> list[tu
     at = np.flatnonzero(index.runs[np.minimum(low, len(index.runs) - 1)] == hashes)
     if not len(at):
         return []
-    low = low[at]
-    n = np.searchsorted(index.runs, hashes[at], "right") - low
-    match = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    start = np.maximum(np.repeat(at, n) - index.places[match], 0)
-    windows = np.unique(np.stack([start, index.lengths[index.owners[match]]]), axis=1)
-    best: dict[int, tuple] = {}
-    for first, length in windows.T.tolist():
-        window = hashes[first:first + length - index.size + 1]
-        own = simhash(window)
-        near = {i for block in range(BLOCKS)
-                for i in index.buckets[block][int(own) >> block * BLOCK_BITS & 0xFF].tolist()}
-        for item in near:
-            if np.bitwise_count(own ^ index.prints[item]) <= RADIUS:
-                score = weighted_similarity(window, index.shingles[item])
-                if score >= SIMILARITY and score > best.get(item, (0, 0, 0.0))[2]:
-                    best[item] = (first, len(window) + index.size - 1, score)
-    return [(index.ids[item], *found) for item, found in sorted(best.items())]
+    at = at[np.argsort(hashes[at], kind="stable")]
+    shared, first, held = np.unique(hashes[at], return_index=True, return_counts=True)
+    low = np.searchsorted(index.runs, shared)
+    n = np.searchsorted(index.runs, shared, "right") - low
+    match, run = _ranges(low, n), np.repeat(np.arange(len(shared)), n)
+    order = np.argsort(index.owners[match], kind="stable")
+    match, run = match[order], run[order]
+    items, begin = np.unique(index.owners[match], return_index=True)
+    # No window has more of an item than the whole document.
+    most = np.add.reduceat(np.minimum(held[run], index.times[match]), begin)
+    end = np.append(begin[1:], len(match))
+    found = []
+    for k in np.flatnonzero(most / index.lengths[items] >= SIMILARITY).tolist():
+        item, own = int(items[k]), run[begin[k]:end[k]]
+        start, size, score = best_window(at[_ranges(first[own], held[own])], held[own],
+                                         index.times[match[begin[k]:end[k]]], int(index.lengths[item]), len(hashes))
+        if score >= SIMILARITY:
+            found.append((index.ids[item], start, size + index.size - 1, score))
+    return found
 
 
 def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[Index]]:

@@ -1,6 +1,7 @@
 """License notices, web addresses, quality, benchmark passages, personal data, toxicity."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -101,6 +102,32 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     assert decontamination.contaminated(odd_docs, bench.limit(0)).count() == 0
 
 
+def test_passages_with_moved_parts_like_a_search_through_all_windows(spark):
+    rng = random.Random(7)
+    new = iter(range(10_000))
+    items = [[f"w{next(new)}" for _ in range(60)] for _ in range(3)]
+    items += [[rng.choice("abc") for _ in range(40)] for _ in range(4)]
+    noise = [[rng.choice("abcdefgh") for _ in range(70)] for _ in range(2)]
+    docs = [noise[0] + item[cut:] + item[:cut] + noise[1] for item in items for cut in (10, 30)]
+    docs += [noise[0] + item[:-5] for item in items] + [[rng.choice("abc") for _ in range(3000)]]
+
+    def similarity(a, b):
+        a, b = (Counter(zip(*[words[i:] for i in range(5)])) for words in (a, b))
+        return (a & b).total() / (a | b).total()
+
+    expected = {}
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            best = max(range(len(doc) - 4), key=lambda s: similarity(doc[s:s + len(item)], item))
+            score = similarity(doc[best:best + len(item)], item)
+            if score >= 0.8:
+                expected[d, i] = (best, len(doc[best:best + len(item)]), score)
+    frames = [spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], f"{name} long, text string")
+              for name, rows in (("doc_id", docs), ("item_id", items))]
+    found = {(r[0], r[1]): tuple(r)[2:] for r in decontamination.contaminated(*frames).collect()}
+    assert found == expected and {(0, 0), (1, 0), (2, 1), (3, 1)} <= set(found)
+
+
 # Made-up addresses and numbers; the card number is a published test number.
 PRIVATE = ("Mail a.b@mail.example.com, call +1 (017) 555-0123 or 10.1.2.300 and 10.1.2.3; "
            "card 4111 1111 1111 1111, not 4111 1111 1111 1112. é x@y z@w.de")
