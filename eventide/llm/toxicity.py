@@ -31,6 +31,9 @@ PART_LENGTHS = range(5, 10)  # with the marks of a word's beginning and end
 RESEMBLANCE = 0.6
 # Insults are counted for so many words; short texts count as having some more.
 PER_WORDS, MORE_WORDS = 60, 120
+# Repeats of a word are damped within runs of at most so many words, so that a long text
+# with as many insults for its length as a short one is as toxic.
+RUN_WORDS = 500
 LONGEST = 24  # letters that are compared at once; longer words overlap by LONGEST // 3
 SAMPLE = 3000  # labelled texts of either class that a model is trained on
 
@@ -123,18 +126,21 @@ class Reader:
     def places(self, texts: list[str]) -> np.ndarray:
         """By rows, the summed similarities of a text's words, for ``PER_WORDS`` words.
 
-        A word that is repeated over and over counts with the logarithm of its number.
+        A word that is repeated over and over counts with the logarithm of its number in
+        each run of words. A text's place is the mean of its runs, which are equally long.
         """
         words = []
         for text in texts:
-            text = text.lower()
-            words.append(text.split() + [s.replace(" ", "") for s in _SPACED.findall(text)])
+            words.append(_SPACED.sub(lambda s: f"{s[0]} {s[0].replace(' ', '')}", text.lower()).split())
         self._learn(set().union(*words))
         out = np.zeros((len(texts), len(self._landmarks.parts)))
         telling = self._telling
         for row, own in zip(out, words):
-            for word, count in Counter(filter(telling.__contains__, own)).items():
-                row += telling[word] * math.log2(1 + count)
+            runs = -(-len(own) // RUN_WORDS)
+            for i in range(runs):
+                run = own[len(own) * i // runs:len(own) * (i + 1) // runs]
+                for word, count in Counter(filter(telling.__contains__, run)).items():
+                    row += telling[word] * math.log2(1 + count)
             row *= PER_WORDS / (len(own) + MORE_WORDS)
         return out
 

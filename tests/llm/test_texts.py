@@ -180,6 +180,15 @@ def test_disguised_insults_are_found(spark, toxic_model, odd_docs, no_docs):
     assert toxicity.score(no_docs, toxic_model).count() == 0
 
 
+def test_long_texts_are_as_toxic_as_their_parts(spark, toxic_model):
+    filler = "water people house little river never under working greenish window " * 5
+    # made-up insults, also with blanks between their letters
+    parts = {1: "", 2: "zorglest zorglen zorgley ", 3: "z o r g l e s t z*orglers and z o r g l e n "}
+    docs = spark.createDataFrame([(i, (filler + part) * 400) for i, part in parts.items()], "doc_id long, text string")
+    found = {i: r["toxicity"] for i, r in by_id(toxicity.score(docs, toxic_model)).items()}
+    assert found[1] < 0.5 and found[2] > 0.5 and found[3] > 0.5
+
+
 def test_without_examples_every_text_is_clean(spark, odd_docs):
     model = toxicity.train(odd_docs.select("doc_id", "text"), spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score(odd_docs, model).where("toxicity < 0.5").count() == len(ODD)
