@@ -3,7 +3,7 @@
 A vocabulary that was made from clean text cuts such text into long, varied pieces.
 Garbage needs many short pieces, single bytes or the same pieces again and again. What
 is usual differs between languages, so each language has bands of its own, taken from
-all of its documents.
+all of its texts. Copies of a text count once, however often it occurs.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ SPACE = b" \t\n\v\f\r"
 ENTROPY_RUN = 128
 # A band reaches this many interquartile ranges beyond the quartiles ...
 REACH = 4.0
-# ... but at least so far from the median, lest copies of one text make it narrow.
+# ... but at least so far from the median, lest texts that are much alike make it narrow.
 LEAST_REACH = {"chars_per_token": 0.2, "byte_share": 0.03, "entropy": 0.05}
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -113,10 +113,13 @@ def judge_quality(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", lang
     form a group of their own; a null text is an empty one.
     """
     measured = store(measure(docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"),
-                                         F.col(text_col).alias("text")), vocabulary, ["doc_id", "lang"])
+                                         F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash")),
+                             vocabulary, ["doc_id", "lang", "text_hash"])
                      .withColumn("base_failed", (F.col("n_words") < 50)
                                  | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)), "quality")
-    quartiles = measured.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of")).agg(*[
+    texts = measured.where(~F.col("base_failed")).groupBy("lang", "text_hash").agg(*[
+        F.max(m).alias(m) for m in LEAST_REACH])  # equal in all copies
+    quartiles = texts.groupBy(F.col("lang").alias("of")).agg(*[
         F.percentile_approx(m, [0.25, 0.5, 0.75], 10000).alias(f"q_{m}") for m in LEAST_REACH])
     inside = F.lit(True)
     for name, least in LEAST_REACH.items():
@@ -125,4 +128,4 @@ def judge_quality(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", lang
         inside &= F.col(name).between(F.least(low - reach, middle - least), F.greatest(high + reach, middle + least))
     return (measured.join(quartiles, F.col("lang").eqNullSafe(F.col("of")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
-            .drop("of", *[f"q_{m}" for m in LEAST_REACH]))
+            .drop("of", "text_hash", *[f"q_{m}" for m in LEAST_REACH]))

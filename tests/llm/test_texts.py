@@ -74,6 +74,22 @@ def test_quality_of_garbage_and_odd_rows(spark, odd_docs, no_docs, vocabularies)
     assert fertility.judge_quality(no_docs, path).count() == 0
 
 
+def test_quality_does_not_depend_on_copies(spark, vocabularies):
+    rng = random.Random(5)
+    short = "a of to in we he it is on as".split()
+    long = ("government information development university international community education "
+            "particularly organization environment").split()
+    # from mostly short words to mostly long ones
+    texts = [" ".join(rng.choice(long if rng.random() < i / 40 else short) for _ in range(80)) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts + texts[:1] * 200)],
+                                 "doc_id long, text string, lang string")
+    path = f"{vocabularies}/piece_bpe_32k.model"
+    alone = by_id(fertility.judge_quality(docs.where("doc_id < 40"), path))
+    copied = by_id(fertility.judge_quality(docs, path))
+    assert sum(r["kept"] for r in alone.values()) > 30
+    assert {i: copied[i] for i in alone} == alone
+
+
 def test_text_rules():
     assert fertility.text_rules("a b c\n a b c\n\n \na b c\n#é|") == (10, 12, 2, 1, 9)
     assert fertility.repeated_words(b"x x x x".split()) == 4
