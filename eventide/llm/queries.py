@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
+    bin_packing,
     decontamination,
     fertility,
     license_scan,
     near_duplicates,
     packing,
+    ranked_search,
     sharding,
+    source_audit,
     token_files,
     toxicity,
     url_rules,
@@ -132,3 +135,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", F.coalesce(_held_out("doc_id"), F.lit(False)).alias("held_out"),
                          F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def search_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.search(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each of them."""
+    return source_audit.audit_sources(documents(spark, folder))
+
+
+def packed_whole_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in sequences of 2048 tokens; only longer ones are cut."""
+    pieces = bin_packing.document_pieces(documents(spark, folder), vocabulary_path("byte_bpe_50k.json"), end_id=0)
+    rows = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return bin_packing.pack(rows).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
