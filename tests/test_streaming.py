@@ -91,17 +91,39 @@ def test_tail_ships_each_line_once(spark, tmp_path):
     assert got == [(0, 0), (1, 8), (2, 20), (3, 21), (4, 29)]
 
 
-def test_tail_follows_a_new_file_under_an_old_path(spark, tmp_path):
+def land_snapshots(spark, folder, snapshots, start=0):
+    """One intake file per snapshot of the same path: (lines, closed), an hour apart."""
     t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
-    # Made-up lines: the second file takes the path of the first, which later lands again.
-    files = [["one", "two", "three"], ["four", "five"], ["one", "two", "three"]]
-    rows = [("h", "f.log", i, text, t0 + dt.timedelta(hours=k), True)
-            for k, lines in enumerate(files) for i, text in enumerate(lines)]
-    root = str(tmp_path)
-    spark.createDataFrame(rows, tail.SNAPSHOT_SCHEMA).coalesce(1).write.parquet(f"{root}/snaps")
-    tail.start_tail(spark, f"{root}/snaps", f"{root}/out", f"{root}/ckpt", available_now=True).awaitTermination()
-    got = sorted((r["text"], r["byte_offset"]) for r in spark.read.parquet(f"{root}/out").collect())
-    assert got == [("five", 5), ("four", 0), ("one", 0), ("three", 8), ("two", 4)]
+    for k, (lines, closed) in enumerate(snapshots, start):
+        rows = [("h", "f.log", i, text, t0 + dt.timedelta(hours=k), closed) for i, text in enumerate(lines)]
+        spark.createDataFrame(rows, tail.SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def shipped(spark, root, **options):
+    tail.start_tail(spark, f"{root}/snaps", f"{root}/out", f"{root}/ckpt", available_now=True, **options).awaitTermination()
+    return sorted((r["text"], r["line_no"], r["byte_offset"]) for r in spark.read.parquet(f"{root}/out").collect())
+
+
+def test_tail_tells_files_that_begin_alike_apart(spark, tmp_path):
+    # Made-up lines. The second file begins like the first, the third is longer than the first and
+    # begins with all of it, and the first lands again in the end.
+    first, second, third = ["started", "a", "b"], ["started", "c", "d"], ["started", "a", "b", "e"]
+    snapshots = [(first[:2], False), (first, True), (second[:2], False), (second, True), (third, True), (first, True)]
+    land_snapshots(spark, f"{tmp_path}/snaps", snapshots)
+    want = sorted((text, i, sum(len(x) + 1 for x in lines[:i])) for lines in (first, second, third)
+                  for i, text in enumerate(lines))
+    assert shipped(spark, tmp_path) == want
+    # late news of the open second file adds nothing, nor does a copy of the third after a restart
+    land_snapshots(spark, f"{tmp_path}/snaps", [(second[:2], False)], start=2)
+    land_snapshots(spark, f"{tmp_path}/snaps", [(third, True)], start=9)
+    assert shipped(spark, tmp_path) == want
+
+
+def test_tail_forgets_closed_files(spark, tmp_path):
+    land_snapshots(spark, f"{tmp_path}/snaps", [(["one", "two"], True), (["open", "file"], False)])
+    assert len(shipped(spark, tmp_path, keep_closed=dt.timedelta(0))) == 3
+    state = spark.read.format("statestore").load(f"{tmp_path}/ckpt").select("value.*").collect()
+    assert len(state) == 1 and str(state[0]).count("checksum") == 1
 
 
 def test_text_files_ingest_alike_in_batch_and_stream(spark, tmp_path):
