@@ -99,8 +99,8 @@ def start_file_ingest(spark: SparkSession, log_dir: str, store_dir: str, checkpo
                       interval: str = "5 seconds") -> StreamingQuery:
     """:func:`eventide.plans.ingest.ingest_log_files` for files as they land."""
     use_utc(spark)
-    files = (spark.readStream.schema(logs.LOG_FILE_FIELDS).option("maxFilesPerTrigger", max_files)
-             .text(log_dir, wholetext=True))
+    lines = (spark.readStream.schema(logs.LOG_FILE_FIELDS).options(**logs.LOG_FILE_OPTIONS)
+             .option("maxFilesPerTrigger", max_files).text(log_dir))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)
@@ -108,5 +108,5 @@ def start_file_ingest(spark: SparkSession, log_dir: str, store_dir: str, checkpo
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingest_date", BATCH_COLUMN).parquet(store_dir))
 
-    writer = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = logs.with_file_position(lines).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()

@@ -8,6 +8,7 @@ from eventide.plans import ingest as batch_ingest
 from eventide.plans.cleaning import store_events
 from eventide.operators.dedup import dedup_events
 from eventide.plans.refresh import REFRESH_COLUMNS
+from eventide.sources import logs
 from eventide.sources.tables import feed_records, log_lines, shipped_events
 from eventide.streaming import ingest, refresh, tail
 
@@ -140,3 +141,30 @@ def test_text_files_ingest_alike_in_batch_and_stream(spark, tmp_path):
     ingest.start_file_ingest(spark, f"{root}/logs", f"{root}/stream", f"{root}/ckpt", available_now=True).awaitTermination()
     streamed = spark.read.parquet(f"{root}/stream").select(*batch_ingest.FILE_ROW_COLUMNS).collect()
     assert sorted(map(tuple, streamed), key=repr) == sorted(map(tuple, got), key=repr)
+
+
+def test_a_large_log_file_is_split_between_tasks(spark, tmp_path):
+    # Made-up log text: lines of many lengths, blank ones, carriage returns, with and without a mark or a last newline.
+    lines = [f'{{"event":"é{i}"}}' + " " * (i % 90) + "\r" * (i % 3) if i % 7 else "" for i in range(3000)]
+    texts = {"a.log": "\ufeff" + "\n".join(lines) + "\n", "b.log": "\n".join(lines), "c.log": "\ufeff" + "\n".join(lines)}
+    for name, text in texts.items():
+        folder = tmp_path / "logs" / "host_name=h" / "landed_ts=2024-03-01 10%3A00%3A00" / f"file_path={name}"
+        folder.mkdir(parents=True)
+        (folder / "part.txt").write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = logs.with_file_position(spark.read.schema(logs.LOG_FILE_FIELDS).options(**logs.LOG_FILE_OPTIONS)
+                                       .text(f"{tmp_path}/logs"))
+        assert read.select("file", "split_start").distinct().count() > 30
+        got = batch_ingest.ingest_log_files(spark, f"{tmp_path}/logs", store_dir=f"{tmp_path}/store").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = []
+    for name, text in texts.items():
+        offset = 0
+        for line in text.split("\n"):
+            if line.strip():
+                want.append((name, offset, line.removesuffix("\r"), line.startswith("\ufeff")))
+            offset += len(line.encode()) + 1
+    assert sorted((r["source"], r["byte_offset"], r["payload"], r["corrupt"]) for r in got) == sorted(want)
