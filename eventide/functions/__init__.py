@@ -11,6 +11,7 @@ from eventide.functions.scalars import (
     is_positioned,
     local_time,
     modifier_keys,
+    parse_as,
     parse_long,
     round_half_away,
     schema_version,

@@ -122,6 +122,26 @@ def parse_long(text: ColumnOrName) -> Column:
     return F.when(trimmed.rlike(INTEGER_PATTERN), digits.try_cast("bigint"))
 
 
+def parse_as(text: ColumnOrName, kind: str) -> Column:
+    """Text as a declared type: bigint, double, boolean, timestamp or string; NULL if it doesn't fit.
+
+    White space around numbers and truth values is ignored. A double has digits, maybe a sign
+    and a fraction, but no exponent; timestamps are read as by :func:`epoch_time`.
+    """
+    if kind == "bigint":
+        return parse_long(text)
+    if kind == "timestamp":
+        return F.timestamp_millis(epoch_time(text))
+    if kind == "string":
+        return _col(text)
+    trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    if kind == "double":
+        return F.when(trimmed.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), trimmed.try_cast("double"))
+    if kind == "boolean":
+        return F.when(trimmed.rlike(r"^(?i:true|false)\z"), F.lower(trimmed) == "true")
+    raise ValueError(f"no rule for type {kind}")
+
+
 def version_sort_key(version: ColumnOrName) -> Column:
     """Order-preserving text key of a dot-separated integer version.
 
@@ -167,12 +187,17 @@ def whole_json(text: ColumnOrName) -> Column:
     """The value that a text spells as JSON; NULL if anything else stands beside it.
 
     Parsing stops after the first value, so the text is read as the first element of a
-    list whose end must follow. Needs the session to allow repeated keys in objects.
+    list whose end must follow. Only a text that itself goes on with such an end can
+    pretend to it; that one breaks an object in which it stands, since a key would have to
+    follow there. Needs the session to allow repeated keys in objects.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')))
-    ends = ((F.try_variant_get(parsed, "$[1]", "string") == "end")
+    t = _col(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",true]")))
+    ends = (F.try_variant_get(parsed, "$[1]", "boolean")
             & F.try_variant_get(parsed, "$[2]", "variant").isNull())
-    return F.when(ends, F.try_variant_get(parsed, "$[0]", "variant"))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), t, F.lit(',"end":true}')))
+    fits = ~t.rlike(r"true\s*\]") | F.coalesce(F.try_variant_get(in_object, "$.end", "boolean"), F.lit(False))
+    return F.when(ends & fits, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def version_below(version: ColumnOrName, bound: str = "0.3.0",

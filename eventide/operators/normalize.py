@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide import schema
-from eventide.functions import (blank_to_null, epoch_time, modifier_keys, parse_long,
+from eventide.functions import (blank_to_null, epoch_time, modifier_keys, parse_as, parse_long,
                                 schema_version, version_below)
 from eventide.operators.layout import has_path, leaf, value_first, value_scalar
 
 
-def _data(name: str) -> Column:
-    return leaf(f"json.data.{name}")
-
-
 Mapping = dict[str, tuple[str, str]]
 
 
@@ -60,13 +58,30 @@ def normalize_events(docs: DataFrame, mapping: Mapping | None = None) -> DataFra
     return docs.select(*cols)
 
 
-def conform_types(docs: DataFrame) -> DataFrame:
-    """The declared integer fields of each document as bigint."""
-    return docs.select(
-        "doc_id",
-        parse_long(_data("button")).alias("button"),
-        parse_long(_data("distance")).alias("distance"),
-        parse_long(_data("keyTime")).alias("key_time"))
+# Column, stored field and type.
+Declared = tuple[str, str, str]
+DECLARED_INTEGERS: tuple[Declared, ...] = (
+    ("button", "json.data.button", "bigint"),
+    ("distance", "json.data.distance", "bigint"),
+    ("key_time", "json.data.keyTime", "bigint"),
+)
+
+
+def conform_types(docs: DataFrame, declared: Sequence[Declared] = DECLARED_INTEGERS) -> DataFrame:
+    """The declared columns of each document, read from text; what doesn't fit its type is NULL."""
+    return docs.select("doc_id", *[parse_as(leaf(path), kind).alias(name) for name, path, kind in declared])
+
+
+def conform_and_check(docs: DataFrame, declared: Sequence[Declared]) -> DataFrame:
+    """:func:`conform_types` with ``misfits``, the columns whose text doesn't fit their type.
+
+    They are named in the order of ``declared``, joined by commas; NULL if all fit. Missing,
+    empty and blank texts are no misfits.
+    """
+    wrong = [F.when(~leaf(path).rlike(r"^\s*\z") & parse_as(leaf(path), kind).isNull(), name)
+             for name, path, kind in declared]
+    typed = [parse_as(leaf(path), kind).alias(name) for name, path, kind in declared]
+    return docs.select("doc_id", *typed, F.nullif(F.concat_ws(",", *wrong), F.lit("")).alias("misfits"))
 
 
 def upgrade_user_keys(events: DataFrame, below: str = "0.3.0") -> DataFrame:

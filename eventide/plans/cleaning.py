@@ -22,6 +22,7 @@ from eventide.operators.profiles import installation_profiles
 from eventide.operators.sessions import DEFAULT_BUCKET_MS, build_sessions
 from eventide.schema import TELEMETRY_COLUMNS, default_mapping
 from eventide.session import materialize, new_work_dir, use_utc
+from eventide.sources import releases
 from eventide.sources.tables import shipped_events
 
 logger = logging.getLogger(__name__)
@@ -48,14 +49,6 @@ def deduplicate(docs: DataFrame, mapping: Mapping | None = None) -> DataFrame:
     return store_events(dedup_documents(docs, install), mapping)
 
 
-def new_events(target: DataFrame, batch_docs: DataFrame) -> DataFrame:
-    """Deduplicated events of ``batch_docs`` whose ``event_key`` ``target`` lacks.
-
-    Existing rows win; appending the result keeps one row per key.
-    """
-    return deduplicate(batch_docs).join(target.select("event_key"), "event_key", "left_anti")
-
-
 def enrichment(events: DataFrame, sessions: DataFrame,
                bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Narrow per-event changes: ``doc_id -> assigned, session_key``.
@@ -122,23 +115,26 @@ def run_cleaner(spark: SparkSession, docs: DataFrame, out_dir: str | None = None
                 bucket_ms: int = DEFAULT_BUCKET_MS, mapping: Mapping | None = None) -> tuple[CleanResult, int]:
     """Clean ``docs``, write the three tables, and return them with the count of events.
 
-    The tables below ``out_dir`` are replaced, so a rerun leaves the same state. They are
-    written unsorted; the returned telemetry is ordered by event time.
+    They replace the current tables below ``out_dir`` together, once all are complete (see
+    :mod:`eventide.sources.releases`). They are written unsorted; the returned telemetry is
+    ordered by event time.
     """
     use_utc(spark)
-    out_dir = (out_dir or new_work_dir(spark, "clean")).rstrip("/")
-    result = clean_events(materialize(deduplicate(docs, mapping)), bucket_ms, out_dir=out_dir)
+    out_dir = out_dir or new_work_dir(spark, "clean")
+    run = releases.new_run(out_dir)
+    result = clean_events(materialize(deduplicate(docs, mapping)), bucket_ms, out_dir=run)
     for name in ("installations", "telemetry"):
-        getattr(result, name).write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    telemetry = spark.read.schema(result.telemetry.schema).parquet(f"{out_dir}/telemetry")
-    installations = spark.read.schema(result.installations.schema).parquet(f"{out_dir}/installations")
+        getattr(result, name).write.parquet(f"{run}/{name}")
+    releases.release(spark, out_dir, run)
+    telemetry = spark.read.schema(result.telemetry.schema).parquet(f"{run}/telemetry")
+    installations = spark.read.schema(result.installations.schema).parquet(f"{run}/installations")
     return CleanResult(by_event_time(telemetry), result.sessions, installations), telemetry.count()
 
 
 def clean_telemetry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the store: one typed row per event with its session and user key.
 
-    Replaces telemetry, sessions and installations below ``out_dir`` (or writes them to a
+    Replaces the current telemetry, sessions and installations below ``out_dir`` (or of a
     fresh work folder), logs the count of events and returns the telemetry, ordered by
     event time.
     """

@@ -7,6 +7,8 @@ those events once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,23 @@ def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.conform_types(_docs(spark, tables_dir))
 
 
+# What a typed extract of the stored texts holds.
+EXTRACT_TYPES = (
+    *normalize.DECLARED_INTEGERS,
+    ("cores", "json.data.cores", "bigint"),
+    ("memory", "json.data.memory", "bigint"),
+    ("scale", "json.data.scale", "double"),
+    ("is_error", "json.data.error.isError", "boolean"),
+    ("event_time", "json.timestamp", "timestamp"),
+)
+
+
+def apply_declared_schema(spark: SparkSession, tables_dir: str,
+                          declared: Sequence[normalize.Declared] = EXTRACT_TYPES) -> DataFrame:
+    """Every document's declared columns by type, with the names of those that don't fit."""
+    return normalize.conform_and_check(_docs(spark, tables_dir), declared)
+
+
 def event_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dedup identity of every document."""
     ev = _normalized(spark, tables_dir)
@@ -178,7 +197,8 @@ def implied_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All sessions: explicit and implied."""
-    return sessions.build_sessions(_timeline(spark, tables_dir))
+    ev = deduplicated(spark, tables_dir).select("install_id", "event", "event_ms", "session_id", "user_key")
+    return sessions.build_sessions(materialize(ev))
 
 
 def elapsed_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,10 +6,9 @@ log files at a time) and of feed records. Each micro-batch is bounded by
 lines of a file in order, which a streaming plan cannot window over, so the
 batch logic runs in ``foreachBatch`` on a static DataFrame.
 
-``foreachBatch`` runs at least once per batch. Each batch writes only its own
-``ingest_batch`` sub-partitions with dynamic partition overwrite, so a batch
-replayed after a failure replaces its own files and never duplicates rows;
-the checkpoint records which files were read.
+``foreachBatch`` runs at least once per batch. The store is a
+:class:`~eventide.streaming.batches.BatchTable`, which takes every batch once and
+merges small files; the checkpoint records which files were read.
 """
 
 from __future__ import annotations
@@ -19,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.decode import STORE_ROW_COLUMNS, STORE_ROW_FIELDS, store_rows
-from eventide.plans.ingest import file_rows
+from eventide.plans.ingest import FILE_ROW_COLUMNS, FILE_ROW_FIELDS, file_rows
 from eventide.session import use_utc
 from eventide.sources import logs
+from eventide.streaming.batches import BatchTable
 
 LOG_LINE_SCHEMA = ("line_id bigint, landed_ts timestamp, host_name string, file_path string, "
                    "line_no bigint, text string")
 FEED_RECORD_SCHEMA = "record_id bigint, received_ts timestamp, peer string, message string"
-BATCH_COLUMN = "ingest_batch"
 
 
 def stream_inputs(spark: SparkSession, lines_dir: str, records_dir: str,
@@ -57,12 +56,15 @@ def batch_store_rows(batch: DataFrame) -> DataFrame:
     return store_rows(flow)
 
 
-def write_batch(batch: DataFrame, batch_id: int, store_dir: str) -> None:
-    """Write one micro-batch to its own (ingest_date, ingest_batch) partitions."""
+def ingest_table(spark: SparkSession, store_dir: str, fields: str = STORE_ROW_FIELDS) -> BatchTable:
+    """The store that the streaming ingest writes, by ingest day."""
+    return BatchTable(spark, store_dir, f"{fields}, ingest_date date", ["ingest_date"])
+
+
+def write_batch(batch: DataFrame, batch_id: int, table: BatchTable) -> None:
+    """Write one micro-batch of landed lines and records to the store."""
     use_utc(batch.sparkSession)
-    (batch_store_rows(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date", BATCH_COLUMN).parquet(store_dir))
+    table.append(batch_store_rows(batch), batch_id)
 
 
 def start_store_ingest(spark: SparkSession, lines_dir: str, records_dir: str, store_dir: str,
@@ -70,8 +72,9 @@ def start_store_ingest(spark: SparkSession, lines_dir: str, records_dir: str, st
                        interval: str = "5 seconds") -> StreamingQuery:
     """Start the continuous ingest; ``available_now`` drains the intake and stops."""
     use_utc(spark)
+    table = ingest_table(spark, store_dir)
     writer = (stream_inputs(spark, lines_dir, records_dir, max_files).writeStream
-              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, store_dir))
+              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, table))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
@@ -80,8 +83,7 @@ def start_store_ingest(spark: SparkSession, lines_dir: str, records_dir: str, st
 
 def read_ingested(spark: SparkSession, store_dir: str) -> DataFrame:
     """The store written by the streaming ingest, in the batch ingest's columns."""
-    return spark.read.schema(f"{STORE_ROW_FIELDS}, ingest_date date, {BATCH_COLUMN} bigint").parquet(
-        store_dir).select(*STORE_ROW_COLUMNS)
+    return ingest_table(spark, store_dir).read().select(*STORE_ROW_COLUMNS)
 
 
 def drain(spark: SparkSession, lines_dir: str, records_dir: str, store_dir: str,
@@ -102,11 +104,16 @@ def start_file_ingest(spark: SparkSession, log_dir: str, store_dir: str, checkpo
     lines = (spark.readStream.schema(logs.LOG_FILE_FIELDS).options(**logs.LOG_FILE_OPTIONS)
              .option("maxFilesPerTrigger", max_files).text(log_dir))
 
+    table = ingest_table(spark, store_dir, FILE_ROW_FIELDS)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)
-        (file_rows(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingest_date", BATCH_COLUMN).parquet(store_dir))
+        table.append(file_rows(batch), batch_id)
 
     writer = logs.with_file_position(lines).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
+
+
+def read_ingested_files(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The store written by :func:`start_file_ingest`."""
+    return ingest_table(spark, store_dir, FILE_ROW_FIELDS).read().select(*FILE_ROW_COLUMNS)

@@ -2,10 +2,8 @@
 
 Each micro-batch deduplicates its documents and appends those whose event key
 is not yet in the table, so existing rows win. Only lines of one log file can share a
-key, so the table is split by a hash of the file and a batch is compared with the parts
-of its own files. A batch writes only its own ``ingest_batch`` folders and compares
-against earlier batches only, so a batch replayed after a failure rewrites exactly the
-same rows and adds nothing.
+key, so the table is ordered by a hash of the file, and a batch is compared with the
+rows of such files only.
 """
 
 from __future__ import annotations
@@ -17,27 +15,25 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.plans.cleaning import deduplicate
 from eventide.plans.refresh import REFRESH_COLUMNS, REFRESH_FIELDS
 from eventide.session import materialize, use_utc
+from eventide.streaming.batches import BatchTable
 
-BATCH_COLUMN = "ingest_batch"
 PART_COLUMN = "file_part"
-PARTS = 256
+PARTS = 1 << 16
 
 
-def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(f"{REFRESH_FIELDS}, {PART_COLUMN} int, {BATCH_COLUMN} bigint").parquet(table_dir)
+def telemetry_table(spark: SparkSession, table_dir: str) -> BatchTable:
+    """The table that the stream keeps current."""
+    return BatchTable(spark, table_dir, f"{REFRESH_FIELDS}, {PART_COLUMN} int", [PART_COLUMN], split=False)
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+def refresh_batch(batch: DataFrame, batch_id: int, table: BatchTable) -> None:
     """Append the batch's events whose key the table does not hold yet."""
-    spark = batch.sparkSession
-    use_utc(spark)
+    use_utc(batch.sparkSession)
     part = F.pmod(F.xxhash64("source"), F.lit(PARTS)).cast("int")
     events = materialize(deduplicate(batch).select(*REFRESH_COLUMNS, part.alias(PART_COLUMN)), "batch")
-    parts = [r[0] for r in events.where("source is not null").select(PART_COLUMN).distinct().collect()]
-    earlier = _stored(spark, table_dir).where(F.col(PART_COLUMN).isin(parts) & (F.col(BATCH_COLUMN) < batch_id))
-    fresh = events.join(earlier.select("event_key"), "event_key", "left_anti").select(*REFRESH_COLUMNS, PART_COLUMN)
-    (fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PART_COLUMN, BATCH_COLUMN).parquet(table_dir))
+    parts = [r[0] for r in events.where("source is not null").select(PART_COLUMN).distinct().collect()]  # PARTS at most
+    earlier = table.read().where(F.col(PART_COLUMN).isin(parts)).select("event_key")
+    table.append(events.join(earlier, "event_key", "left_anti").select(*events.columns), batch_id)
 
 
 def start_refresh(spark: SparkSession, store_files_dir: str, table_dir: str,
@@ -45,13 +41,11 @@ def start_refresh(spark: SparkSession, store_files_dir: str, table_dir: str,
                   available_now: bool = False, interval: str = "5 seconds") -> StreamingQuery:
     """Stream stored documents (in arrival order) into the telemetry table."""
     use_utc(spark)
-    # the empty table, so that the first batch has one to compare with
-    (spark.createDataFrame([], f"{REFRESH_FIELDS}, {PART_COLUMN} int, {BATCH_COLUMN} bigint").write.mode("append")
-     .partitionBy(PART_COLUMN, BATCH_COLUMN).parquet(table_dir))
+    table = telemetry_table(spark, table_dir)
     docs = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
             .parquet(store_files_dir))
     writer = (docs.writeStream
-              .foreachBatch(lambda df, batch_id: refresh_batch(df, batch_id, table_dir))
+              .foreachBatch(lambda df, batch_id: refresh_batch(df, batch_id, table))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
@@ -60,4 +54,4 @@ def start_refresh(spark: SparkSession, store_files_dir: str, table_dir: str,
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The refreshed table in the dedup columns."""
-    return _stored(spark, table_dir).select(*REFRESH_COLUMNS)
+    return telemetry_table(spark, table_dir).read().select(*REFRESH_COLUMNS)

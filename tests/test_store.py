@@ -2,16 +2,17 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide import schema
 from eventide.functions import version_below
-from eventide.operators import decode, layout
+from eventide.operators import decode, layout, normalize
 from eventide.operators.profiles import installation_profiles
-from eventide.plans import erasure, extracts
+from eventide.plans import cleaning, erasure, extracts, ingest, refresh
 from eventide.plans.cleaning import TELEMETRY_OUTPUT, clean_mapped, enriched
 from eventide.session import use_utc
-from eventide.sources import store
+from eventide.sources import releases, store
 from eventide.sources.tables import shipped_events
 
 
@@ -32,7 +33,10 @@ def test_only_whole_json_objects_decode(spark):
     use_utc(spark)
     # made-up payloads
     cases = {'{"a":1} trailing': True, '{"a":1}{"b":2}': True, '{"a":1},"end"': True, ' {"a":1} ': False,
-             '{"a":1,"a":2}': False, '{"a":1}],["x"': True, "[1]": True, "": True, '{"a":': True}
+             '{"a":1,"a":2}': False,
+             # texts that go on with what could mark their end
+             '{"a":1},"end"]': True, '{"a":1},true]': True, '{"a":1},true ] x': True, '{"a":[1,true]}': False,
+             '{"a":1},"end":true}': True, '{"a":"x true]"}': False, '{"a":1}],["x"': True, "[1]": True, "": True, '{"a":': True}
     rows = spark.createDataFrame([("log", i, t) for i, t in enumerate(cases)], "origin string, origin_id long, text string")
     got = {r["origin_id"]: r["corrupt_text"] is not None for r in decode.decode_payload(rows).collect()}
     assert [got[i] for i in range(len(cases))] == list(cases.values())
@@ -86,3 +90,64 @@ def test_erased_users_leave_no_trace(spark, small_tables, tmp_path):
     everyone = [r[0] for r in events.select("user_key").distinct().collect()]
     erasure.erase_from_store(spark, path, everyone, events)
     assert store.read_store(spark, path).count() < n
+
+
+def test_a_batch_is_stored_once(spark, small_tables, tmp_path):
+    path = str(tmp_path / "store")
+    rows = [tuple(r) for _ in range(2) for r in [ingest.ingest_daily_store(spark, small_tables, path, "may").agg(
+        F.count("*"), F.countDistinct("origin", "origin_id")).first()]]
+    assert rows[0] == rows[1] and rows[0][0] == rows[0][1] > 0
+    assert ingest.ingest_daily_store(spark, small_tables, path, "other").count() == 2 * rows[0][0]
+
+
+def test_a_failed_run_leaves_the_former_tables(spark, small_tables, tmp_path, monkeypatch):
+    docs, out = shipped_events(spark, small_tables), str(tmp_path / "out")
+    cleaning.run_cleaner(spark, docs.limit(300), out)
+    names = ("telemetry", "sessions", "installations")
+    before = {n: sorted(map(str, releases.current_table(spark, out, n).collect())) for n in names}
+    with monkeypatch.context() as patched:
+        # sessions and installations are written, then the run fails
+        patched.setattr(cleaning, "apply_enrichment", lambda events, changes: events.withColumn(
+            "user_key", F.raise_error(F.lit("no space left"))))
+        with pytest.raises(Exception, match="no space left"):
+            cleaning.run_cleaner(spark, docs, out)
+    assert before == {n: sorted(map(str, releases.current_table(spark, out, n).collect())) for n in names}
+    cleaning.run_cleaner(spark, docs, out)
+    assert releases.current_table(spark, out, "telemetry").count() > len(before["telemetry"])
+
+
+def test_a_small_batch_reads_a_small_part_of_the_target(spark, small_tables, tmp_path):
+    docs, path = shipped_events(spark, small_tables), str(tmp_path / "target")
+    use_utc(spark)
+    refresh.create_by_key(docs, path)
+    count = refresh.read_by_key(spark, path).count()
+    source = docs.where("source is not null and json.installID <> ''").first()["source"]
+    batch = docs.where(F.col("source") == source)
+    new = batch.withColumn("byte_offset", F.col("byte_offset") + 10 ** 9).withColumn("doc_id", -F.col("doc_id") - 1)
+    # all parts but that of the file are damaged
+    part = refresh.read_by_key(spark, path).where(F.col("source") == source).select("key_part").first()[0]
+    for file in Path(path).rglob("*.parquet"):
+        if file.parent.name != f"key_part={part}":
+            file.write_bytes(b"damaged")
+            Path(file.parent, f".{file.name}.crc").unlink(missing_ok=True)
+    batch = batch.where(F.col("json.installID") != "")
+    assert refresh.append_new_events(spark, path, batch) == 0
+    added = refresh.append_new_events(spark, path, batch.union(new.where(F.col("json.installID") != "")))
+    assert 0 < added < count
+    assert refresh.append_new_events(spark, path, new.where(F.col("json.installID") != "")) == 0
+
+
+def test_texts_that_miss_their_type_are_named(spark):
+    rows = [(1, " 12.0 ", "1.5", "TRUE", "2024-03-01T00:00:00.250Z"), (2, "x", "1e5", "yes", "undefined"),
+            (3, "", " ", None, ""), (4, "9" * 30, "-2", " false ", "2024-03-01T01:00:00+01:00")]
+    docs = spark.createDataFrame(rows, "doc_id long, a string, b string, c string, d string")
+    declared = [("n", "a", "bigint"), ("x", "b", "double"), ("ok", "c", "boolean"), ("at", "d", "timestamp")]
+    use_utc(spark)
+    got = normalize.conform_and_check(docs, declared)
+    assert dict(got.dtypes) == {"doc_id": "bigint", "n": "bigint", "x": "double", "ok": "boolean", "at": "timestamp",
+                                "misfits": "string"}
+    values = [tuple(r) for r in got.select("n", "x", "ok", F.unix_millis("at"), "misfits").orderBy("doc_id").collect()]
+    assert values == [(12, 1.5, True, 1709251200250, None), (None, None, None, None, "n,x,ok,at"),
+                      (None, None, None, None, None), (None, -2.0, False, 1709251200000, "n")]
+    one = normalize.conform_types(docs, declared[:1])
+    assert one.columns == ["doc_id", "n"] and [r["n"] for r in one.orderBy("doc_id").collect()] == [12, None, None, None]

@@ -10,7 +10,7 @@ from eventide.operators.dedup import dedup_events
 from eventide.plans.refresh import REFRESH_COLUMNS
 from eventide.sources import logs
 from eventide.sources.tables import feed_records, log_lines, shipped_events
-from eventide.streaming import ingest, refresh, tail
+from eventide.streaming import batches, ingest, refresh, tail
 
 CUT = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -47,10 +47,28 @@ def test_replayed_ingest_batch_adds_nothing(spark, tmp_path, small_tables):
     lines = log_lines(spark, small_tables).limit(50)
     batch = lines.select(F.lit("log").alias("origin"), "line_id", "landed_ts", "host_name",
                          "file_path", "line_no", "text")
-    ingest.write_batch(batch, 0, str(tmp_path / "store"))
-    first = spark.read.parquet(str(tmp_path / "store")).count()
-    ingest.write_batch(batch, 0, str(tmp_path / "store"))
-    assert spark.read.parquet(str(tmp_path / "store")).count() == first
+    path = str(tmp_path / "store")
+    ingest.write_batch(batch, 0, ingest.ingest_table(spark, path))
+    first = ingest.read_ingested(spark, path).count()
+    ingest.write_batch(batch, 0, ingest.ingest_table(spark, path))
+    assert ingest.read_ingested(spark, path).count() == first > 0
+
+
+def test_many_small_batches_leave_few_files(spark, tmp_path):
+    table = batches.BatchTable(spark, str(tmp_path / "t"), "id bigint, day string", ["day"])
+    for i in range(2 * batches.MERGE + 3):
+        table.append(spark.range(i * 10, i * 10 + 10).selectExpr("id", "cast(id % 2 as string) AS day"), i)
+    table.append(spark.range(5).selectExpr("id", "'x' AS day"), i)  # the last batch again
+    total = 10 * (2 * batches.MERGE + 3)
+    assert sorted(r["id"] for r in table.read().collect()) == list(range(total))
+    read = {f for f in table.read().inputFiles()}
+    assert len(read) == 2 * 5  # two merged folders and three batches, two days each
+    # what the run has merged before is gone
+    assert len(list((tmp_path / "t" / "data").iterdir())) == 5 + batches.MERGE
+    # a batch that failed before it was listed leaves no trace in the table
+    table._write(spark.range(3).selectExpr("id", "'lost' AS day"))
+    again = batches.BatchTable(spark, str(tmp_path / "t"), "id bigint, day string", ["day"])
+    assert again.read().count() == total
 
 
 def test_refresh_stream_equals_dedup(spark, tmp_path, small_tables):
@@ -70,9 +88,8 @@ def test_refresh_stream_equals_dedup(spark, tmp_path, small_tables):
     want = dedup_events(store_events(docs)).select(*REFRESH_COLUMNS)
     assert rows_of(got) == rows_of(want)
     # Replaying the last batch adds nothing.
-    last = spark.read.parquet(f"{root}/table").agg(F.max("ingest_batch")).first()[0]
     replay = docs.where(F.col("ingest_ts") >= F.lit("2024-05-01").cast("timestamp"))
-    refresh.refresh_batch(replay, last, f"{root}/table")
+    refresh.refresh_batch(replay, 2, refresh.telemetry_table(spark, f"{root}/table"))
     assert rows_of(refresh.read_table(spark, f"{root}/table")) == rows_of(want)
 
 
@@ -139,7 +156,7 @@ def test_text_files_ingest_alike_in_batch_and_stream(spark, tmp_path):
     assert sorted((r["source"], r["byte_offset"], r["event"], r["corrupt"]) for r in got) == [
         ("a.log", 0, None, True), ("a.log", 20, "é", False), ("a.log", 36, None, True), ("b.log", 0, None, True)]
     ingest.start_file_ingest(spark, f"{root}/logs", f"{root}/stream", f"{root}/ckpt", available_now=True).awaitTermination()
-    streamed = spark.read.parquet(f"{root}/stream").select(*batch_ingest.FILE_ROW_COLUMNS).collect()
+    streamed = ingest.read_ingested_files(spark, f"{root}/stream").collect()
     assert sorted(map(tuple, streamed), key=repr) == sorted(map(tuple, got), key=repr)
 
 
