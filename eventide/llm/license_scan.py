@@ -1,6 +1,6 @@
 """Finds license notices in texts, word for word or slightly changed.
 
-Every run of ``GRAM`` words of a text is joined to the same runs of known notices.
+Every run of a few words of a text is joined to the same runs of known notices.
 Matches of one copy share the offset between text and notice, so they are counted
 by that offset, the diagonal. Inserted or missing words shift the rest of a copy to a
 neighbouring diagonal; these are merged, and a span counts if enough of the notice is
@@ -15,14 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAM = 2
-SHIFT = 2  # words that may be missing or inserted between two diagonals of a copy
+# Long notices have many common pairs of words more than once, so longer runs are compared.
+LONG_NOTICE, LONG_GRAM = 40, 5
+SHIFT = 2  # words that may be missing or inserted between two diagonals of a copy; more in long notices
 COVERAGE = 0.8  # least share of a notice's word runs
 SEPARATORS = r"[^0-9a-z\x{80}-\x{10FFFF}]+"
 
 
 class Notice(NamedTuple):
     label: str
-    words: str  # lower case, single blanks, at most 64 words
+    words: str  # lower case, single blanks
+
+    @property
+    def gram(self) -> int:
+        """Words of a run that is compared."""
+        return LONG_GRAM if self.words.count(" ") >= LONG_NOTICE else GRAM
 
 
 PHRASES = (
@@ -72,48 +79,55 @@ def word_count(text: str) -> Column:
     return (F.size(words) - _opens_empty(words) - ends_empty.cast("int")).cast("long")
 
 
-def license_spans(docs: DataFrame, notices: tuple[Notice, ...], id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
-    """Copies of the notices, one row each.
-
-    Columns: ``doc_id``, ``text_hash`` (XXH64 of the text, so that rows that share an id
-    stay apart), ``notice`` (its place in ``notices``), ``label``, ``start`` (words before
-    it), ``coverage`` (share of the notice's word runs) and ``exact`` (the notice stands
-    there word for word). Repeated rows give their spans once.
-    """
-    spark = docs.sparkSession
+def _matches(docs: DataFrame, notices: list[tuple[int, Notice]], size: int, id_col: str, text_col: str) -> DataFrame:
+    """Where runs of ``size`` words of the texts stand in the notices: ``at`` and ``place``."""
     grams = []
-    for number, notice in enumerate(notices):
+    for number, notice in notices:
         words = notice.words.split()
-        total = len(words) - GRAM + 1
-        grams += [(number, notice.label, place, total, *words[place:place + GRAM]) for place in range(total)]
-    names = [f"w{i}" for i in range(GRAM)]
-    known = spark.createDataFrame(grams, "notice int, label string, place int, total int, "
-                                  + ", ".join(f"{n} string" for n in names))
+        total = len(words) - size + 1
+        grams += [(number, notice.label, place, total, *words[place:place + size]) for place in range(total)]
+    names = [f"w{i}" for i in range(size)]
+    known = docs.sparkSession.createDataFrame(grams, "notice int, label string, place int, total int, "
+                                              + ", ".join(f"{n} string" for n in names))
     known = known.withColumn("gram", F.xxhash64(*names))
-    here = [F.get("words", F.col("at") + i) for i in range(GRAM)]
+    here = [F.get("words", F.col("at") + i) for i in range(size)]
     rolling = (docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
                            _words(text_col).alias("words"))
                .select("doc_id", "text_hash", "words", F.posexplode("words").alias("at", "word"))
                .select("doc_id", "text_hash", (F.col("at") - _opens_empty(F.col("words"))).alias("at"),
                        *[w.alias(f"t{i}") for i, w in enumerate(here)], F.xxhash64(*here).alias("gram")))
-    same = [F.col(f"t{i}") == F.col(n) for i, n in enumerate(names)]
     matches = rolling.join(F.broadcast(known), "gram")  # a row per word of the notices
-    for equal in same:
-        matches = matches.where(equal)
+    for i, name in enumerate(names):
+        matches = matches.where(F.col(f"t{i}") == F.col(name))
+    return matches.select("doc_id", "text_hash", "notice", "label", "total", "at", "place")
+
+
+def license_spans(docs: DataFrame, notices: tuple[Notice, ...], id_col: str = "doc_id",
+                  text_col: str = "text") -> DataFrame:
+    """Copies of the notices, one row each.
+
+    Columns: ``doc_id``, ``text_hash`` (XXH64 of the text, so that rows that share an id
+    stay apart), ``notice`` (its place in ``notices``), ``label``, ``start`` (words before
+    it), ``coverage`` (share of the notice's word runs) and ``exact`` (the notice stands
+    there word for word). Repeated rows give their spans once.
+    """
+    matches = None
+    for size in sorted({notice.gram for notice in notices}):
+        own = _matches(docs, [(i, n) for i, n in enumerate(notices) if n.gram == size], size, id_col, text_col)
+        matches = own if matches is None else matches.union(own)
     copy = ["doc_id", "text_hash", "notice", "label", "total"]
     votes = (matches.groupBy(*copy, (F.col("at") - F.col("place")).alias("diagonal"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("found")))
+             .agg(F.collect_set("place").alias("found")))  # at most the notice's words
     along = Window.partitionBy("doc_id", "text_hash", "notice").orderBy("diagonal")
-    whole = F.bit_count("found") == F.col("total")
+    whole = F.size("found") == F.col("total")
     # A complete diagonal is a copy of its own and joins no other.
     step = (whole | F.lag(whole, 1, True).over(along)
-            | (F.col("diagonal") - F.lag("diagonal").over(along) > SHIFT))
+            | (F.col("diagonal") - F.lag("diagonal").over(along) > F.lit(SHIFT) + F.floor(F.col("total") / 32)))
     merged = (votes.withColumn("exact", whole).withColumn("opens", step.cast("int"))
               .withColumn("copy", F.sum("opens").over(along))
-              .groupBy(*copy, "copy").agg(F.min("diagonal").alias("start"), F.bit_or("found").alias("found"),
+              .groupBy(*copy, "copy").agg(F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"),
                                           F.bool_or("exact").alias("exact")))
-    return (merged.withColumn("coverage", F.bit_count("found") / F.col("total"))
+    return (merged.withColumn("coverage", F.col("found") / F.col("total"))
             .where(F.col("coverage") >= COVERAGE)
             .select("doc_id", "text_hash", "notice", "label", F.greatest("start", F.lit(0)).alias("start"),
                     "coverage", "exact"))

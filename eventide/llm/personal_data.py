@@ -1,4 +1,4 @@
-"""Personal data in texts: mail addresses, IP addresses, card and phone numbers.
+"""Personal data in texts: mail addresses, IP addresses, card and phone numbers, secrets.
 
 Strict patterns find the clear cases. Looser ones propose further spans, and several
 labelers vote on every span: its form, lists of what such numbers and names begin or end
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from eventide.llm.storage import store
 
 KINDS = ("email", "ip", "card", "phone")
+# Tokens and keys have no strict pattern; they are only proposed.
+ALL_KINDS = (*KINDS, "secret")
 
 
 class Pattern(NamedTuple):
@@ -37,13 +39,16 @@ PATTERNS = (
     Pattern("phone", True, r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
     Pattern("email", False, r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++ ?[(\[]at[)\] ] ?[a-z0-9-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[a-z0-9-]++)++",
             r"(?i)[(\[]at[)\]]"),
-    Pattern("phone", False, r"(?<![0-9+().-])(?:\([0-9]{2,5}\)|0[0-9]{1,4}|[0-9]{3})[\x20./-][0-9]{3,4}[\x20.-][0-9]{3,5}(?![0-9])",
+    Pattern("phone", False, r"(?<![\w+().-])(?:\([0-9]{2,5}\)|0[0-9]{1,4}|[0-9]{3})[\x20./-][0-9]{3,4}[\x20.-][0-9]{3,5}(?!\w)",
             r"[0-9][\x20.-][0-9]"),
+    Pattern("secret", False, r"(?<![\w/+-])(?=[A-Za-z_/+-]*[0-9])(?=[0-9_/+-]*[A-Za-z])[A-Za-z0-9_/+-]{20,}+",
+            r"[0-9][A-Za-z]|[A-Za-z][0-9_/+-]"),
 )
 
-# Endings of common mail domains, first digits of card issuers, calling codes.
+# Endings of common mail domains, first digits of card issuers, forms of common tokens, calling codes.
 MAIL_ENDINGS = "com|org|net|edu|gov|info|io|de|fr|es|it|nl|uk|us|eu|ch|at|be|ca|au|br|mx|jp|cn|in"
 ISSUERS = "4|5[1-5]|2[2-7]|3[47]|35|36|6011|65"
+SECRETS = "(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$|AKIA|gh[opsu]_|sk-|xox[abp]-"
 CALLING_CODES = "1|7|20|27|3[0-9]|4[0-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
 # Words before a span that speak for personal data of its kind, in four languages,
 # and words that speak for numbers of other meaning.
@@ -51,9 +56,10 @@ CONTEXT = {
     "email": "mail|contact|write|correo|courriel|schreib|kontakt",
     "ip": r"\bip\b|host|server|address|client|adres|dirección",
     "card": "card|visa|master|karte|carte|tarjeta|credit|kredit",
+    "secret": "token|secret|key|passw|auth|bearer|schlüssel|clave|jeton",
     "phone": "phone|tel|call|fax|mobil|cell|handy|móvil|portable|whatsapp",
 }
-OTHER_NUMBERS = r"version|release|isbn|order|build|serial|section|\bid\b|§|\$|€"
+OTHER_NUMBERS = r"commit|checksum|version|release|isbn|order|build|serial|section|\bid\b|§|\$|€"
 
 VOTES = ("form", "listed", "context")
 CONTEXT_CHARS = 24
@@ -77,6 +83,7 @@ def _well_formed(kind: Column, found: Column) -> Column:
     return (F.when(kind == "email", True)
             .when(kind == "ip", found.rlike(r"^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.|$)){4}$"))
             .when(kind == "card", F.when(F.length(digits).between(16, 19), _luhn(digits)).otherwise(False))
+            .when(kind == "secret", F.length(digits) * 8 > F.length(found))
             .otherwise(F.length(digits).between(8, 15)))
 
 
@@ -89,7 +96,7 @@ def propose(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     Columns: ``doc_id``, ``text_hash``, ``row`` (one number for each row of ``docs``),
     ``kind``, ``start`` and ``stop`` in code points, ``base`` (well formed match of a strict
-    pattern) and a column for each vote: 1, -1 or 0 for none.
+    pattern), ``proposed`` (match of a looser one) and a column for each vote: 1, -1 or 0 for none.
     """
     text = F.col("text")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"),
@@ -118,12 +125,13 @@ def propose(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     listed = (F.when(kind == "email", found.rlike(rf"(?i)\b({MAIL_ENDINGS})$"))
               .when(kind == "ip", ~found.rlike(r"^(0|127|22[4-9]|2[3-5][0-9])\."))
               .when(kind == "card", digits.rlike(f"^({ISSUERS})"))
+              .when(kind == "secret", found.rlike(f"^({SECRETS})"))
               .otherwise(digits.rlike(f"^(0|{CALLING_CODES})")))
     form = _well_formed(kind, found)
     return (rows.repartition("row")
             .withColumn("stop", stop.cast("long")).withColumn("start", F.col("stop") - size)
             .select("doc_id", "text_hash", "row", kind.alias("kind"), "start", "stop",
-                    (strict & form).alias("base"), _vote(form, ~form).alias("form"),
+                    (strict & form).alias("base"), (~strict).alias("proposed"), _vote(form, ~form).alias("form"),
                     _vote(listed, ~listed).alias("listed"),
                     _vote(named, before.rlike(OTHER_NUMBERS)).alias("context")))
 
@@ -169,13 +177,21 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Spans of personal data; rows of ``docs`` without any have one row with a null kind.
 
     Columns as in :func:`propose`, without votes. All ``base`` spans are kept. Proposed ones
-    count if the classifier takes them for personal data and they overlap no base span.
+    count if the classifier takes them for personal data and they overlap no base span; those
+    that do would only repeat it, so they have no say in the estimate either. A malformed match
+    of a strict pattern shows what other numbers look like and is never kept.
     A null text is an empty one; repeated rows have their spans each.
     """
-    spans = store(propose(docs, id_col, text_col), "personal-data")
-    kinds = [F.when(F.col("kind") == k, 1.0).otherwise(0.0) for k in KINDS]
+    before = Window.partitionBy("row").orderBy("start", "stop")
+    last_stop = F.max(F.when(F.col("base"), F.col("stop"))).over(before.rowsBetween(Window.unboundedPreceding, -1))
+    next_start = F.min(F.when(F.col("base"), F.col("start"))).over(before.rowsBetween(1, Window.unboundedFollowing))
+    free = (F.coalesce(last_stop, F.lit(0)) <= F.col("start")) & (
+        F.coalesce(next_start, F.col("stop")) >= F.col("stop"))
+    spans = store(propose(docs, id_col, text_col).withColumn("free", free), "personal-data")
+    kinds = [F.when(F.col("kind") == k, 1.0).otherwise(0.0) for k in ALL_KINDS]
     # at most 27 combinations of votes for each kind
-    counts = spans.where("kind is not null").groupBy("kind", *VOTES).count().collect()
+    counts = (spans.where("kind is not null and (free or not proposed)")
+              .groupBy("kind", *VOTES).count().orderBy("kind", *VOTES).collect())
     decision = F.lit(False)
     if counts:
         chance, rows = {}, []
@@ -184,23 +200,18 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             chance[kind] = dict(zip([votes for votes, _ in own], reliabilities(own)))
         for r in counts:
             votes = tuple(r[v] for v in VOTES)
-            rows.append(([1.0 * (r["kind"] == k) for k in KINDS] + [float(v) for v in votes],
+            rows.append(([1.0 * (r["kind"] == k) for k in ALL_KINDS] + [float(v) for v in votes],
                          chance[r["kind"]][votes], r["count"]))
         weights = fit_classifier(rows)
         decision = sum((w * f for w, f in zip(weights, kinds + [F.col(v) for v in VOTES])), F.lit(0.0)) > 0
-    before = Window.partitionBy("row").orderBy("start", "stop")
-    last_stop = F.max(F.when(F.col("base"), F.col("stop"))).over(before.rowsBetween(Window.unboundedPreceding, -1))
-    next_start = F.min(F.when(F.col("base"), F.col("start"))).over(before.rowsBetween(1, Window.unboundedFollowing))
-    free = (F.coalesce(last_stop, F.lit(0)) <= F.col("start")) & (
-        F.coalesce(next_start, F.col("stop")) >= F.col("stop"))
-    kept = F.col("base") | (decision & F.col("free"))
+    kept = F.coalesce(F.col("base") | (decision & F.col("proposed") & F.col("free")), F.lit(False))
     blank = {c: F.when(F.col("kept"), F.col(c)) for c in ("kind", "start", "stop", "base")}
-    return (spans.withColumn("free", free).withColumn("kept", F.coalesce(kept, F.lit(False)))
-            .withColumns(blank).select("doc_id", "text_hash", "row", "kind", "start", "stop", "base"))
+    return (spans.withColumn("kept", kept).withColumns(blank)
+            .select("doc_id", "text_hash", "row", "kind", "start", "stop", "base"))
 
 
 def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The same documents with ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]`` for each span.
+    """The same documents with ``[EMAIL]``, ``[SECRET]`` or the like for each span.
 
     Of spans that overlap, the first names the kind and all of them are masked.
     """

@@ -103,7 +103,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, by kind and place."""
     spans = personal_data_spans.find_personal_data(documents(spark, folder))
     kinds = personal_data_spans.KINDS
-    number = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind"))
+    number = F.array_position(F.array(*map(F.lit, personal_data_spans.ALL_KINDS)), F.col("kind"))
     named = F.struct(number.alias("number"), "start", "stop", "kind")
 
     def listed(which: Column) -> Column:

@@ -206,14 +206,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str
     every run. Without toxic examples the model takes every text for clean.
     """
     ranked = labels.where(F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).alias("_id"), F.col(label_col).alias("_toxic"), F.xxhash64(id_col).alias("_rank"))
+        F.col(id_col).alias("id"), F.col(label_col).alias("toxic"), F.xxhash64(id_col).alias("rank"))
     chosen = None
     for label in (0, 1):
-        own = ranked.where(F.col("_toxic") == label).orderBy("_rank", "_id").limit(sample)
+        own = ranked.where(F.col("toxic") == label).orderBy("rank", "id").limit(sample)
         chosen = own if chosen is None else chosen.union(own)
-    texts = store(docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))  # 2 * sample ids
-                  .select(F.col("_toxic").alias("toxic"), F.coalesce(text_col, F.lit("")).alias("text")),
-                  "labelled-texts")
+    own = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = store(own.join(F.broadcast(chosen), "id").select("toxic", "text"), "labelled-texts")  # 2 * sample ids
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     nothing = Model([], np.zeros(0), 0.0, 0.0, math.log((n_toxic + 1) / (n_clean + 2 + n_toxic)) - 1)

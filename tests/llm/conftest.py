@@ -17,7 +17,7 @@ ODD = [
     (8, "日本語 ünï \U0001F600 <|endoftext|> \x01 \x1c", "ja"),
 ]
 CLASHES = {"part": "'x'", "row": "'x'", "a": "1", "b": "2", "shard": "9", "fingerprint": "'f'", "kind": "0",
-           "_id": "'y'", "text_hash": "0", "start": "0", "words": "'w'", "toxicity": "'t'"}
+           "_id": "'y'", "_toxic": "0", "toxic": "'t'", "id": "0", "row_number": "0", "text_hash": "0", "start": "0", "words": "'w'", "toxicity": "'t'"}
 
 
 @pytest.fixture(scope="session")

@@ -37,6 +37,21 @@ def test_licenses_word_for_word_and_changed(spark, odd_docs, no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_notices_may_be_as_long_as_a_license(spark):
+    rng = random.Random(9)
+    common = "the of this license any work software you may and in to a or by".split()
+    text = [rng.choice(common) if rng.random() < 0.6 else f"term{rng.randrange(200)}" for _ in range(900)]
+    notices = (license_scan.Notice("long", " ".join(text)), license_scan.Notice("short", "short notice of three"))
+    changed = [w for i, w in enumerate(text) if i % 100]  # every hundredth word is missing
+    changed[300:300] = ["some", "words", "more"]
+    other = [rng.choice(text) for _ in range(2000)]
+    docs = spark.createDataFrame([(1, "Intro: " + " ".join(text).upper()), (2, " ".join(changed)), (3, " ".join(other)),
+                                  (4, " ".join(text[:400]))], "doc_id long, text string")
+    found = {(r["doc_id"], r["label"]): r for r in license_scan.license_spans(docs, notices).collect()}
+    assert set(found) == {(1, "long"), (2, "long")}
+    assert found[1, "long"]["start"] == 1 and found[1, "long"]["exact"] and not found[2, "long"]["exact"]
+
+
 def test_url_rules_like_a_search_through_all_rules(spark):
     rng = random.Random(2)
     rules = {"com/": "allow", "a.com/en/": "block", "b.a.com/en/": "allow", "net/x": "block", "c.net/": "allow"}
@@ -164,6 +179,24 @@ def test_personal_data_spans_and_masks(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_added_spans_are_whole_and_plausible(spark):
+    # Made-up addresses, numbers and tokens; reserved names and fictional numbers.
+    hexes = [f"{i * 7919 + 10 ** 9:x}".rjust(8, "a") * 5 for i in range(30)]
+    texts = ([f'api token = "{h}" in file {i}' for i, h in enumerate(hexes)]
+             + [f"call phone (030) 555-01{i:02d} or write mail to jo{i} [at] example.org" for i in range(30)]
+             + [f"order {i} of 2024, row 17 4 99, build 1234567890123456, version 10.20.300.{i}" for i in range(300)])
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    for part in (docs, docs.where("doc_id < 90")):  # the result must not depend on the other texts
+        rows = personal_data.find_personal_data(part).where("kind is not null").collect()
+        found = {(r["doc_id"], r["kind"], texts[r["doc_id"]][r["start"]:r["stop"]]) for r in rows}
+        assert {(i, "secret", h) for i, h in enumerate(hexes)} <= found
+        assert {(i + 30, "phone", f"(030) 555-01{i:02d}") for i in range(30)} <= found
+        assert {(i + 30, "email", f"jo{i} [at] example.org") for i in range(30)} <= found
+        assert len(found) == 90
+    masked = by_id(personal_data.mask_personal_data(docs))
+    assert masked[0]["text"] == 'api token = "[SECRET]" in file 0' and masked[70]["text"] == texts[70]
+
+
 def test_agreeing_labelers_are_trusted():
     votes = [((1, 1, 0), 90), ((-1, -1, 0), 200), ((1, -1, 1), 5), ((-1, -1, 1), 60)]
     chance = personal_data.reliabilities(votes)
@@ -206,5 +239,5 @@ def test_long_texts_are_as_toxic_as_their_parts(spark, toxic_model):
 
 
 def test_without_examples_every_text_is_clean(spark, odd_docs):
-    model = toxicity.train(odd_docs.select("doc_id", "text"), spark.createDataFrame([], "doc_id long, toxic int"))
+    model = toxicity.train(odd_docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score(odd_docs, model).where("toxicity < 0.5").count() == len(ODD)
