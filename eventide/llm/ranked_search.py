@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.encoding import slices
 from eventide.llm.storage import store
-from eventide.llm.terms import LETTERS_AND_DIGITS, terms_of
+from eventide.llm.terms import LETTERS_AND_DIGITS, counted, terms_of
 
 TOP = 10
 # Queries that are sent to every task at once; further ones follow in further passes.
@@ -70,7 +70,7 @@ def _postings(docs: DataFrame, words: pa.Array) -> DataFrame:
                 sizes = np.bincount(found.row, minlength=len(rows))
                 known = pc.fill_null(pc.index_in(found.words, sent.value), -1).to_numpy()[found.word]
                 total = max(len(sent.value), 1)
-                own, times = np.unique((found.row * total + known)[known >= 0], return_counts=True)
+                own, times = counted((found.row * total + known)[known >= 0])
                 row, term = np.divmod(own, total)
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(rows)))])
                 yield pa.record_batch(

@@ -9,7 +9,8 @@ terms of each source in plain arrays by these numbers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.encoding import slices
 from eventide.llm.storage import store
-from eventide.llm.terms import LETTERS, terms_of
+from eventide.llm.terms import LETTERS, counted, terms_of
 
 LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
@@ -30,14 +31,14 @@ SHARD_TERMS = 50_000
 BLOCK_BYTES = 64 << 20
 TERM_BYTES = 40  # of the perfect hash, for each term
 HELD_COUNTS = 16 << 20  # counts that a task holds before it hands them on
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 SHARD_SEED = 42  # of Spark's xxhash64
 # Terms, and sources that are compared with all others, in one task.
 GROUP_TERMS, GROUP_SOURCES = 1024, 256
 
 
-def _hashes(words: list[str], seed: int) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
+def _hashes(words: Sequence[str], seed: int) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(seed)), np.uint64, len(words))
 
 
 def perfect_levels(words: list[str]) -> tuple[list[np.ndarray], list[str]]:
@@ -68,10 +69,10 @@ class Shard:
 
     def numbers(self, words: pa.Array) -> np.ndarray:
         """The number of each word, -1 for a word that isn't stored."""
-        out, texts = np.full(len(words), -1, np.int64), words.to_pylist()
+        out, texts = np.full(len(words), -1, np.int64), words.to_numpy(zero_copy_only=False)
         left = np.arange(len(words))
         for seed, (level, numbers) in enumerate(zip(self._levels, self._numbers)):
-            at = (_hashes([texts[i] for i in left.tolist()], seed) % np.uint64(len(level))).astype(np.int64)
+            at = (_hashes(texts[left], seed) % np.uint64(len(level))).astype(np.int64)
             hit = level[at]
             out[left[hit]] = numbers[at[hit]]
             left = left[~hit]
@@ -91,7 +92,7 @@ class Vocabulary(NamedTuple):
     shards: dict[int, Shard]
 
     def numbers(self, words: pa.Array) -> np.ndarray:
-        shard = (_hashes(words.to_pylist(), SHARD_SEED).view(np.int64) % self.n_shards)
+        shard = (_hashes(words.to_numpy(zero_copy_only=False), SHARD_SEED).view(np.int64) % self.n_shards)
         out = np.full(len(words), -1, np.int64)
         for number, own in self.shards.items():
             at = np.flatnonzero(shard == number)
@@ -106,8 +107,8 @@ def _documents_by_term(docs: DataFrame) -> DataFrame:
             for rows in slices(batch, 2, SLICE_BYTES):
                 found, langs = terms_of(rows.column(2), LETTERS), rows.column(0).dictionary_encode()
                 total = max(len(found.words), 1)
-                row, word = np.divmod(np.unique(found.row * total + found.word), total)
-                own, documents = np.unique(langs.indices.to_numpy()[row] * total + word, return_counts=True)
+                row, word = np.divmod(counted(found.row * total + found.word)[0], total)
+                own, documents = counted(langs.indices.to_numpy()[row].astype(np.int64) * total + word)
                 lang, word = np.divmod(own, total)
                 yield pa.record_batch([langs.dictionary.take(pa.array(lang)), found.words.take(pa.array(word)),
                                        pa.array(documents)], ["lang", "term", "documents"])
@@ -180,14 +181,14 @@ def _counts(docs: DataFrame, block: dict[str, Vocabulary]) -> DataFrame:
                     if lang not in sent.value:
                         continue
                     own = np.flatnonzero(lang_of == i)
-                    words = np.unique(found.word[own])
+                    words, _ = counted(found.word[own])
                     numbers = np.full(len(found.words), -1, np.int64)
                     numbers[words] = sent.value[lang].numbers(found.words.take(pa.array(words)))
                     number, source = numbers[found.word[own]], source_of[own]
                     order = np.argsort(source, kind="stable")
                     order = order[number[order] >= 0]
-                    which, begin = np.unique(source[order], return_index=True)
-                    for k, at in zip(which.tolist(), np.split(number[order], begin[1:])):
+                    which, sizes = counted(source[order])
+                    for k, at in zip(which.tolist(), np.split(number[order], np.cumsum(sizes)[:-1])):
                         group = lang, sources.dictionary[k].as_py()
                         if group not in held:
                             held[group] = np.zeros(sent.value[lang].size, np.int64)

@@ -39,3 +39,10 @@ def terms_of(texts: pa.Array, plain: bytes) -> Terms:
     word = coded.indices.to_numpy().astype(np.int64)
     filled = word != pc.index(coded.dictionary, "").as_py()
     return Terms(coded.dictionary, row[filled], word[filled])
+
+
+def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in ascending order, and how often each occurs."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.concatenate([values[:1] == values[:1], values[1:] != values[:-1]]))
+    return values[first], np.diff(first, append=len(values))
