@@ -26,7 +26,7 @@ from eventide.llm.packing import tokenize
 from eventide.llm.storage import store
 
 SEQUENCE_TOKENS = 2048
-ISLANDS, MEMBERS, EPOCHS, CHILDREN = 6, 6, 3, 24
+ISLANDS, MEMBERS, EPOCHS, CHILDREN = 4, 5, 3, 12
 
 # A kind of bin names the lengths in it and how many pieces of each; a solution has numbers of bins.
 Bin = tuple[tuple[int, int], ...]

@@ -42,6 +42,11 @@ def slices(batch: pa.RecordBatch, column: int, most: int = SLICE_BYTES) -> Itera
         start = stop
 
 
+def _as_list(texts: pa.Array) -> list[str]:
+    """The texts as Python strings, several times as fast as by ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 class Encoder:
     """Encodes arrays of texts; remembers the ids of at most ``capacity`` parts."""
 
@@ -110,7 +115,7 @@ class Encoder:
                 runs, pc.replace_substring_regex(texts, _BLANK_AFTER_WORD, "\\1" + _CUT + " "), marked)
         lists = pc.split_pattern(marked, _CUT)
         pieces = lists.flatten().dictionary_encode()
-        ids = self._of_pieces(pieces.dictionary.to_pylist()) + [array("I", [end]).tobytes()]
+        ids = self._of_pieces(_as_list(pieces.dictionary)) + [array("I", [end]).tobytes()]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts = np.cumsum(lengths) - lengths
         flat = np.frombuffer(b"".join(ids), "<u4")
