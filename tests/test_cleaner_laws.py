@@ -9,6 +9,7 @@ from eventide.operators.dedup import dedup_documents, dedup_events
 from eventide.plans import ingest, refresh
 from eventide.operators.sessions import build_sessions
 from eventide.plans.cleaning import deduplicate, run_cleaner, store_events
+from eventide.sources.releases import current_table
 from eventide.sources.tables import shipped_events
 
 
@@ -73,7 +74,7 @@ def test_end_to_end_adds_ingested_events(spark, small_tables, tmp_path):
     assert telemetry.count() > stored
     assert telemetry.where(F.col("input_type") == "tcp").count() >= \
         shipped_events(spark, small_tables).where(F.col("input_type") == "tcp").count()
-    assert spark.read.parquet(str(tmp_path / "e2e" / "clean" / "sessions")).count() > 0
+    assert current_table(spark, str(tmp_path / "e2e" / "clean"), "sessions").count() > 0
     assert flow.count() > 0
 
 
