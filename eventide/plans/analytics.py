@@ -153,4 +153,4 @@ def setting_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_key is not null and solution_id is not null and name is not null and event_ms is not null")
     # the events hold the first element of a list only, the documents the whole of it
     values = shipped_events(spark, tables_dir).select("doc_id", blank_to_null(F.col("json.data.value")).alias("value"))
-    return stability.setting_history(events.join(values, "doc_id"))
+    return stability.setting_history(materialize(events.join(values, "doc_id"), "setting-changes"))

@@ -169,6 +169,12 @@ FROM with_sessions w LEFT JOIN session_keys k
   ON k.install_id = w.install_id AND k.session_id = w.session_id
 """
 
+STEPS["used"] = """
+SELECT *, count(*) OVER (PARTITION BY solution_id, name) AS users
+FROM (SELECT DISTINCT user_key, solution_id, name FROM telemetry
+      WHERE user_key IS NOT NULL AND solution_id IS NOT NULL AND name IS NOT NULL)
+"""
+
 
 def compose(final: str, steps: list[str]) -> str:
     """One statement: the named steps as CTEs, then ``final``."""
@@ -581,3 +587,40 @@ _PROFILE_COLUMNS = ["ver_app", "ver_core", "ver_platform", "ver_collector", "cpu
 ORACLES["installation_profiles_natural"] = compose(
     "SELECT install_id, " + ",\n  ".join(_natural_column(c) for c in _PROFILE_COLUMNS)
     + "\nFROM deduped WHERE event IN ('version', 'system-info') GROUP BY install_id", _CORE)
+
+_CHANGES = "SELECT * FROM telemetry WHERE solution_id IS NOT NULL AND name IS NOT NULL AND event_ms IS NOT NULL"
+ORACLES |= {
+    "settings_after_error": compose(f"""SELECT solution_id, name, count(*) AS changes,
+  count(*) FILTER (WHERE follows) AS after_error,
+  count(DISTINCT user_key) FILTER (WHERE follows) AS users_after_error, after_error / changes AS share
+FROM (SELECT *, EXISTS (SELECT 1 FROM telemetry e WHERE e.event = 'error' AND e.install_id = c.install_id
+                          AND e.user_key = c.user_key AND c.event_ms - e.event_ms BETWEEN 1 AND 300000) AS follows
+      FROM ({_CHANGES}) c WHERE install_id IS NOT NULL AND user_key IS NOT NULL)
+GROUP BY solution_id, name""", _CLEAN),
+    "settings_used_together": compose("""SELECT a.solution_id AS solution_a, a.name AS name_a, b.solution_id AS solution_b,
+  b.name AS name_b, any_value(a.users) AS users_a, any_value(b.users) AS users_b, count(*) AS users_both,
+  count(*) * (SELECT count(DISTINCT user_key) FROM used) / (users_a * users_b) AS lift
+FROM used a JOIN used b ON a.user_key = b.user_key AND (a.solution_id, a.name) < (b.solution_id, b.name)
+GROUP BY ALL""", _CLEAN + ["used"]),
+    "typing_after_change": compose(f"""SELECT solution_id, name, count(*) AS changes,
+  count(DISTINCT (install_id, session_id)) AS sessions, avg(ms_before) AS before_ms, avg(ms_after) AS after_ms
+FROM (SELECT c.doc_id, any_value(c.solution_id) AS solution_id, any_value(c.name) AS name,
+        any_value(c.install_id) AS install_id, any_value(c.session_id) AS session_id,
+        avg(k.key_time) FILTER (WHERE k.event_ms < c.event_ms) AS ms_before,
+        avg(k.key_time) FILTER (WHERE k.event_ms > c.event_ms) AS ms_after
+      FROM ({_CHANGES}) c JOIN telemetry k ON k.install_id = c.install_id AND k.session_id = c.session_id
+        AND k.event = 'key' GROUP BY c.doc_id)
+WHERE ms_before IS NOT NULL AND ms_after IS NOT NULL GROUP BY solution_id, name""", _CLEAN),
+    "user_retention": compose("""SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later,
+  any_value(cohort_users) AS cohort_users, count(*) AS active_users, active_users / any_value(cohort_users) AS retention
+FROM (SELECT *, count(DISTINCT user_key) OVER (PARTITION BY cohort_week) AS cohort_users
+      FROM (SELECT *, min(week) OVER (PARTITION BY user_key) AS cohort_week
+            FROM (SELECT DISTINCT user_key, CAST(date_trunc('week', make_timestamp(event_ms * 1000)) AS DATE) AS week
+                  FROM telemetry WHERE user_key IS NOT NULL AND event_ms IS NOT NULL)))
+GROUP BY cohort_week, week""", _CLEAN),
+    "error_groups": compose("""SELECT error_code, error_syscall, regexp_replace(CASE WHEN error_path IS NULL THEN error_message
+    ELSE replace(error_message, error_path, '<path>') END, '[0-9]+', '#', 'g') AS fault,
+  count(*) AS errors, count(DISTINCT install_id) AS installs, count(DISTINCT user_key) AS users,
+  min(event_ms) AS first_ms, max(event_ms) AS last_ms
+FROM telemetry WHERE event = 'error' GROUP BY ALL""", _CLEAN),
+}
