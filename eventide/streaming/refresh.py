@@ -31,8 +31,10 @@ def refresh_batch(batch: DataFrame, batch_id: int, table: BatchTable) -> None:
     use_utc(batch.sparkSession)
     part = F.pmod(F.xxhash64("source"), F.lit(PARTS)).cast("int")
     events = materialize(deduplicate(batch).select(*REFRESH_COLUMNS, part.alias(PART_COLUMN)), "batch")
-    parts = [r[0] for r in events.where("source is not null").select(PART_COLUMN).distinct().collect()]  # PARTS at most
-    earlier = table.read().where(F.col(PART_COLUMN).isin(parts)).select("event_key")
+    parts = events.where("source is not null").select(PART_COLUMN).distinct()  # PARTS at most
+    low, high = parts.agg(F.min(PART_COLUMN), F.max(PART_COLUMN)).first()  # lets the reader skip what lies outside
+    earlier = (table.read().where(F.col(PART_COLUMN).between(low, high))
+               .join(F.broadcast(parts), PART_COLUMN, "left_semi").select("event_key"))
     table.append(events.join(earlier, "event_key", "left_anti").select(*events.columns), batch_id)
 
 
