@@ -151,3 +151,10 @@ def test_texts_that_miss_their_type_are_named(spark):
                       (None, None, None, None, None), (None, -2.0, False, 1709251200000, "n")]
     one = normalize.conform_types(docs, declared[:1])
     assert one.columns == ["doc_id", "n"] and [r["n"] for r in one.orderBy("doc_id").collect()] == [12, None, None, None]
+
+
+def test_a_batch_from_many_tasks_leaves_few_files(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id", "timestamp_seconds(1.7e9 + id % 3 * 86400) AS ingest_ts").repartition(16)
+    store.write_daily_batch(rows, f"{tmp_path}/store", "a")
+    assert len(list(tmp_path.glob("store/*/*/part-*"))) == 3
+    assert store.read_daily_batches(spark, f"{tmp_path}/store", "id bigint, ingest_ts timestamp").count() == 3000
