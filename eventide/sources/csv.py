@@ -3,7 +3,8 @@
 Values may hold commas, quotes, backslashes, carriage returns, newlines and
 leading or trailing white space. Every field is quoted and quotes are doubled
 (RFC 4180), white space is never trimmed, and reads use multi-line parsing,
-so such values round-trip unchanged. Empty text reads back as NULL.
+so such values round-trip unchanged. Empty text reads back as NULL. Values with
+newlines keep a file from being split between tasks, so files are written small.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "quoteAll": "true",
     "escapeQuotes": "true", "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "lineSep": "\n",
+    "maxRecordsPerFile": "200000",
 }
 READ_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true",

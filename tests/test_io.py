@@ -111,3 +111,9 @@ def test_drop_fields(spark):
     out = layout.drop_fields(df, ["source", "json.level", "nope", "json.nope"])
     assert out.columns == ["doc_id", "json"]
     assert out.schema["json"].dataType.names == ["event"]
+
+
+def test_a_large_extract_is_written_as_small_files(spark, tmp_path):
+    csv.export_csv(spark.range(0, 450_000, 1, 1), f"{tmp_path}/extract")
+    assert len(list(tmp_path.glob("extract/*.csv"))) == 3
+    assert csv.import_csv(spark, f"{tmp_path}/extract").count() == 450_000
