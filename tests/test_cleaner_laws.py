@@ -1,6 +1,7 @@
 """Laws of the cleaner: reruns, re-uploads and incremental refresh."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.operators.dedup import dedup_documents, dedup_events
 from eventide.plans import ingest, refresh
 from eventide.operators.sessions import build_sessions
-from eventide.plans.cleaning import deduplicate, run_cleaner, store_events
+from eventide.plans.cleaning import clean_documents, deduplicate, run_cleaner, store_events
 from eventide.sources.releases import current_table
 from eventide.sources.tables import shipped_events
 
@@ -103,3 +104,11 @@ def test_merge_rewrites_only_touched_shards(spark, tmp_path):
     after = _files(table)
     rewritten = {path.rpartition("/")[0] for path, time in before.items() if after.get(path) != time}
     assert len(rewritten) <= 3
+
+
+def test_whole_documents_are_moved_once(spark, small_tables, capsys):
+    events, _ = clean_documents(shipped_events(spark, small_tables), ["doc_id", "session_id", "error_stack"])
+    events.explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    moved = [n for n in nodes if re.match(r"\s*\(\d+\) Exchange\n", n) and re.search("json#|stack#", n)]
+    assert len(moved) == 1
