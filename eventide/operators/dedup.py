@@ -52,16 +52,6 @@ def dedup_documents(docs: DataFrame, install_path: str = "json.installID") -> Da
     return _first_per_group(docs, _document_keys(install_path))
 
 
-def dedup_documents_with_key(docs: DataFrame, install_path: str = "json.installID") -> DataFrame:
-    """:func:`dedup_documents` with ``event_key``.
-
-    Rows end up dealt by it, so a join on it does not move them once more, and in its order,
-    so that lines of one file are neighbours and take little space.
-    """
-    key = event_key(blank_to_null(F.col("source")), "byte_offset", blank_to_null(F.col(install_path)), "doc_id")
-    return _first_per_group(docs.withColumn("event_key", key), ["event_key"])
-
-
 def _first_per_group(events: DataFrame, keys: list) -> DataFrame:
     # row_number() == 1 lets Spark insert a partial group limit before the
     # shuffle, so every map task sends at most one row per key: a hot key is

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.dedup import dedup_documents, dedup_documents_with_key, with_event_key
+from eventide.operators.dedup import dedup_documents, with_event_key
 from eventide.operators.enrich import best_session, session_user_keys
 from eventide.operators.normalize import Mapping, normalize_events, upgrade_user_keys
 from eventide.operators.ordering import by_event_time
@@ -76,10 +76,14 @@ def enrichment(events: DataFrame, sessions: DataFrame,
             .join(from_assigned.unionByName(from_stored), "doc_id", "full"))
 
 
-def apply_enrichment(events: DataFrame, changes: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Fill NULL session ids and user keys from :func:`enrichment` output."""
-    return (events.join(changes, key, "left")
-            .withColumn("session_id", F.coalesce("session_id", "assigned"))
+def apply_enrichment(events: DataFrame, changes: DataFrame | None) -> DataFrame:
+    """Fill NULL session ids and user keys from :func:`enrichment` output.
+
+    ``changes`` is None for events that already hold its columns.
+    """
+    if changes is not None:
+        events = events.join(changes, "doc_id", "left")
+    return (events.withColumn("session_id", F.coalesce("session_id", "assigned"))
             .withColumn("user_key", F.coalesce("user_key", "session_key"))
             .drop("assigned", "session_key"))
 
@@ -109,23 +113,35 @@ def with_sessions(deduped: DataFrame, columns: list[str], bucket_ms: int = DEFAU
 SESSION_INPUT = ["doc_id", "install_id", "event", "event_ms", "session_id", "user_key", "value",
                  "schema_version"]
 
+_ROW = "_row"
+
+
+def _with_row_id(docs: DataFrame) -> DataFrame:
+    """Add an id that no two documents share: ``doc_id``, or new numbers where that repeats or is missing."""
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null")
+    if repeated.isEmpty():
+        return docs.withColumn(_ROW, F.col("doc_id").cast("bigint"))
+    return materialize(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered-documents")
+
 
 def clean_documents(docs: DataFrame, columns: list[str], mapping: Mapping | None = None,
                     bucket_ms: int = DEFAULT_BUCKET_MS, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """:func:`with_sessions` for stored documents, copies included.
 
-    Sessions need few fields, so these are read on their own first. The whole documents are
-    moved once, to drop copies, and take their sessions and user keys where they then are.
-    ``docs`` is read twice.
+    Sessions need few fields, so these are read on their own first, and copies are told from
+    them. The whole documents are moved once, to meet what was found, and never sorted, since
+    they take many times the space of their files in memory. ``docs`` is read three times.
     """
     install = (mapping or default_mapping())["install_id"][0]
-    deduped = normalize_events(dedup_documents_with_key(docs, install), mapping, also=["event_key"])
-    narrow = materialize(deduped.select(*SESSION_INPUT, "event_key"))
+    docs = _with_row_id(docs)
+    fields = [F.col(_ROW).alias(c) if c == "doc_id" else F.col(c) for c in SESSION_INPUT]
+    narrow = materialize(normalize_events(dedup_documents(docs, install), mapping, also=[_ROW]).select(*fields))
     sessions = _written_sessions(narrow, bucket_ms, out_dir)
-    changes = (enrichment(upgrade_user_keys(narrow), sessions, bucket_ms)
-               .join(narrow.select("doc_id", "event_key"), "doc_id").drop("doc_id"))
-    enriched_events = apply_enrichment(upgrade_user_keys(deduped), changes, "event_key")
-    return enriched_events.select(*columns), sessions
+    changes = enrichment(upgrade_user_keys(narrow), sessions, bucket_ms)
+    kept = narrow.select("doc_id").join(changes, "doc_id", "left").withColumnRenamed("doc_id", _ROW)
+    found = ["assigned", "session_key"]
+    events = normalize_events(docs.join(kept.hint("shuffle_hash"), _ROW), mapping, also=found)
+    return apply_enrichment(upgrade_user_keys(with_event_key(events)), None).select(*columns), sessions
 
 
 def clean_events(deduped: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
@@ -150,7 +166,8 @@ def run_cleaner(spark: SparkSession, docs: DataFrame, out_dir: str | None = None
     out_dir = out_dir or new_work_dir(spark, "clean")
     run = releases.new_run(out_dir)
     events, sessions = clean_documents(docs, TELEMETRY_OUTPUT, mapping, bucket_ms, out_dir=run)
-    events.write.parquet(f"{run}/telemetry")
+    # lines of one file are neighbours, which takes little space
+    events.sortWithinPartitions("event_key").write.parquet(f"{run}/telemetry")
     telemetry = spark.read.schema(events.schema).parquet(f"{run}/telemetry")
     profiles = installation_profiles(telemetry)  # of fields that the steps above leave as they are
     profiles.write.parquet(f"{run}/installations")

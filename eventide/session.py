@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,5 +73,23 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def many_open_files(spark: SparkSession, most: int = 128) -> Iterator[None]:
+    """Within it, a task that writes to several folders keeps up to ``most`` files open.
+
+    Otherwise Spark sorts the rows of each task by folder first, in memory or on disk, where
+    whole documents take many times the space of their files.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)

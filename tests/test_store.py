@@ -158,3 +158,30 @@ def test_a_batch_from_many_tasks_leaves_few_files(spark, tmp_path):
     store.write_daily_batch(rows, f"{tmp_path}/store", "a")
     assert len(list(tmp_path.glob("store/*/*/part-*"))) == 3
     assert store.read_daily_batches(spark, f"{tmp_path}/store", "id bigint, ingest_ts timestamp").count() == 3000
+
+
+def test_whole_documents_are_not_sorted_to_clean_them(spark, small_tables, capsys):
+    use_utc(spark)
+    docs = shipped_events(spark, small_tables)
+    cleaning.clean_documents(docs, cleaning.TELEMETRY_OUTPUT)[0].explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Window" not in plan.split("ShuffledHashJoin")[0]
+
+
+def test_documents_that_share_an_id_are_cleaned_once_each(spark, small_tables):
+    use_utc(spark)
+    docs = shipped_events(spark, small_tables).where("source is not null and byte_offset is not null "
+                                                     "and json.installID <> ''")
+    count = docs.select("source", "byte_offset", "json.installID").distinct().count()
+    same = docs.withColumn("doc_id", F.lit(1).cast("bigint"))  # as if the ids had been lost
+    assert cleaning.clean_documents(same.union(same), ["event_key"])[0].distinct().count() == count
+    assert cleaning.clean_documents(same.union(same), ["event_key"])[0].count() == count
+
+
+def test_days_are_written_without_sorting(spark, tmp_path):
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "date_add(date'2024-01-01', int(id % 5)) as ingest_date")
+    store.write_daily(rows, str(tmp_path / "days"))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert spark.read.parquet(str(tmp_path / "days")).groupBy("ingest_date").count().collect() and \
+        len(list((tmp_path / "days").rglob("*.parquet"))) == 5
