@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import blank_to_null
 from eventide.schema import document_ddl
-from eventide.session import materialize, use_utc
+from eventide.session import many_open_files, materialize, use_utc
 from eventide.sources import store
 
 FORMER = "former_install_id"
@@ -50,8 +50,10 @@ def split_in_store(spark: SparkSession, store_dir: str) -> None:
              .withColumn(FORMER, F.when(own.isNull(), F.col(FORMER)).otherwise(F.coalesce(FORMER, "json.installID")))
              .withColumn("json", F.col("json").withField("installID", F.coalesce(own, "json.installID")))
              .select(*docs.columns))
-    (materialize(split, "split-installs").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(store.PARTITION_COLUMN).parquet(store_dir))
+    rows = materialize(split, "split-installs")
+    with many_open_files(spark):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(store.PARTITION_COLUMN).parquet(store_dir))
 
 
 def split_cloned_installs(spark: SparkSession, store_dir: str) -> DataFrame:
