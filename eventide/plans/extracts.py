@@ -132,7 +132,7 @@ def combine_extracts(spark: SparkSession, extract_dirs: list[str]) -> DataFrame:
 def clean_extracts(spark: SparkSession, extract_dirs: list[str], out_dir: str | None = None) -> DataFrame:
     """Clean several CSV extracts together; sessions may span them.
 
-    Writes the cleaned events as headed CSV and sessions and installations as tables below
+    Writes the cleaned events as headed CSV (gzip) and sessions and installations as tables below
     ``out_dir``, and returns the events ordered by time. An extract has no document ids, so
     rows are numbered anew and these numbers left out.
     """
@@ -143,5 +143,5 @@ def clean_extracts(spark: SparkSession, extract_dirs: list[str], out_dir: str |
     result, count = run_cleaner(spark, numbered, out_dir)
     logger.info("%d cleaned events", count)
     events = result.telemetry.drop("doc_id", "event_key")
-    csv.export_csv(events, f"{out_dir}/telemetry-csv")
+    csv.export_csv(events, f"{out_dir}/telemetry-csv", compression="gzip")
     return events

@@ -113,6 +113,13 @@ def test_drop_fields(spark):
     assert out.schema["json"].dataType.names == ["event"]
 
 
+def test_a_compressed_extract_reads_back_the_same(spark, tmp_path):
+    rows = spark.createDataFrame([("1", 'a "b",\nc'), ("2", None)], "id string, v string")
+    csv.export_csv(rows, f"{tmp_path}/packed", compression="gzip")
+    assert list(tmp_path.glob("packed/*.csv.gz")) and not list(tmp_path.glob("packed/*.csv"))
+    assert sorted(csv.import_csv(spark, f"{tmp_path}/packed").collect()) == sorted(rows.collect())
+
+
 def test_a_large_extract_is_written_as_small_files(spark, tmp_path):
     csv.export_csv(spark.range(0, 450_000, 1, 1), f"{tmp_path}/extract")
     assert len(list(tmp_path.glob("extract/*.csv"))) == 3
