@@ -103,11 +103,11 @@ def error_events_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_event_report(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """The readable report of every cleaned event, also written as headed CSV."""
+    """The readable report of every cleaned event, also written as headed CSV (gzip)."""
     events = enriched(spark, tables_dir, reports.REPORT_INPUT)
     events = by_event_time(materialize(events, "report-events"))
     ordered = reports.event_report(events)
-    export_csv(ordered, out_dir or new_work_dir(spark, "current-report-csv"))
+    export_csv(ordered, out_dir or new_work_dir(spark, "current-report-csv"), compression="gzip")
     return ordered
 
 
