@@ -23,7 +23,8 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -66,27 +67,34 @@ def tail_lines(snapshots: DataFrame, keep_closed: dt.timedelta = KEEP_CLOSED) ->
                         state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
         files = json.loads(state.get[0]) if state.exists else []
-        news = [] if state.hasTimedOut else pd.concat(list(batches), ignore_index=True).groupby("snapshot_ts")
-        for ts, snap in news:
-            ordered = snap.drop_duplicates("line_no").sort_values("line_no")
-            lines = [t.encode("utf-8", "surrogatepass") for t in ordered["text"]]
-            if ordered["line_no"].tolist() != list(range(len(lines))):
+        news: dict[int, tuple[dict[int, str], list[bool]]] = {}
+        for batch in () if state.hasTimedOut else batches:
+            for line in batch["line"].tolist():
+                ts, number, last, text = line.split(" ", 3)
+                if ts:
+                    texts, flags = news.setdefault(int(ts), ({}, []))
+                    texts.setdefault(int(number), text)
+                    flags.append(last == "true")
+        rows = []
+        for ts, (texts, flags) in sorted(news.items()):
+            if any(number not in texts for number in range(len(texts))):
                 continue  # not from the file's beginning; a later snapshot has it all
-            closed = bool(snap["closed"].fillna(False).any())
+            lines = [texts[number].encode("utf-8", "surrogatepass") for number in range(len(texts))]
+            closed, seen = any(flags), ts / 1_000_000
             if not closed:
                 lines.pop()
-            file = _file_of(files, lines, closed, ts.timestamp()) if lines else None
+            file = _file_of(files, lines, closed, seen) if lines else None
             if file is None:
                 continue
-            rows, offset = [], file["offset"]
+            offset = file["offset"]
             for number in range(file["lines"], len(lines)):
                 rows.append((key[0], key[1], number, offset, lines[number].decode("utf-8", "surrogatepass")))
                 offset += len(lines[number]) + 1
-            file.update(lines=len(lines), offset=offset, seen=max(file["seen"], ts.timestamp()),
+            file.update(lines=len(lines), offset=offset, seen=max(file["seen"], seen),
                         closed=now if closed else file["closed"],
                         checksum=hashlib.blake2b(b"".join(x + b"\n" for x in lines), digest_size=16).hexdigest())
-            if rows:
-                yield pd.DataFrame(rows, columns=["host_name", "file_path", "line_no", "byte_offset", "text"])
+        if rows:
+            yield pd.DataFrame(rows, columns=["host_name", "file_path", "line_no", "byte_offset", "text"])
         files = [f for f in files if f["closed"] is None or f["closed"] + keep_ms > now]
         if not files:
             state.remove()
@@ -96,7 +104,14 @@ def tail_lines(snapshots: DataFrame, keep_closed: dt.timedelta = KEEP_CLOSED) ->
         if closed_at:
             state.setTimeoutDuration(max(1, min(closed_at) + keep_ms - now))
 
-    return (snapshots.groupBy("host_name", "file_path")
+    # Most files are short, and each column of a group costs more than its few values, so a line
+    # travels as one text: snapshot time, number (-1: unknown), whether the file is closed, text.
+    def spelled(value: Column, missing: str) -> Column:
+        return F.coalesce(value.cast("string"), F.lit(missing))
+
+    line = F.concat(spelled(F.unix_micros("snapshot_ts"), ""), F.lit(" "), spelled(F.col("line_no"), "-1"), F.lit(" "),
+                    spelled(F.col("closed"), "false"), F.lit(" "), F.col("text"))
+    return (snapshots.select("host_name", "file_path", line.alias("line")).groupBy("host_name", "file_path")
             .applyInPandasWithState(_ship_new_lines, SHIPPED_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.ProcessingTimeTimeout))
 

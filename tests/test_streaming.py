@@ -137,6 +137,20 @@ def test_tail_tells_files_that_begin_alike_apart(spark, tmp_path):
     assert shipped(spark, tmp_path) == want
 
 
+def test_tail_hands_each_line_over_as_one_value(spark, tmp_path):
+    # Made-up lines with blanks, of a file whose snapshot has an unknown line as well, then of a whole one.
+    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    lines = ["  two blanks", "", "1 true x ", " "]
+    rows = [("h", "f.log", i, text, t0, None if i else True) for i, text in enumerate(lines)]
+    rows += [("h", "g.log", i, text, t0, True) for i, text in [(0, "a"), (None, "b")]]
+    spark.createDataFrame(rows, tail.SNAPSHOT_SCHEMA).write.parquet(f"{tmp_path}/snaps")
+    assert shipped(spark, tmp_path, max_files=100) == sorted(
+        (text, i, sum(len(x) + 1 for x in lines[:i])) for i, text in enumerate(lines))
+    stream = tail.tail_lines(spark.readStream.schema(tail.SNAPSHOT_SCHEMA).parquet(f"{tmp_path}/snaps"))
+    moved = stream._jdf.queryExecution().analyzed().children().head().output().size()
+    assert moved <= 5  # the path, also as grouping key, and the line
+
+
 def test_tail_forgets_closed_files(spark, tmp_path):
     land_snapshots(spark, f"{tmp_path}/snaps", [(["one", "two"], True), (["open", "file"], False)])
     assert len(shipped(spark, tmp_path, keep_closed=dt.timedelta(0))) == 3
