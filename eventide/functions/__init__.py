@@ -9,8 +9,10 @@ from eventide.functions.scalars import (
     epoch_time,
     event_key,
     is_positioned,
+    json_in_list,
     local_time,
     modifier_keys,
+    only_value,
     parse_as,
     parse_long,
     round_half_away,
@@ -25,8 +27,8 @@ from eventide.functions.scalars import (
 
 __all__ = [
     "blank_to_null", "day_label", "descending_decimal_key", "elapsed_seconds",
-    "epoch_time", "event_key", "is_positioned", "local_time", "modifier_keys",
-    "parse_long", "round_half_away", "schema_version", "utc_date",
+    "epoch_time", "event_key", "is_positioned", "json_in_list", "local_time", "modifier_keys",
+    "only_value", "parse_long", "round_half_away", "schema_version", "utc_date",
     "utc_date_of_ms", "version_below", "version_sort_key", "descending_text_key",
     "whole_json",
 ]

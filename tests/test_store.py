@@ -29,6 +29,15 @@ def test_other_days_are_never_opened(spark, small_tables, tmp_path):
     assert got == docs.where(F.to_date("ingest_ts") == day).count() > 0
 
 
+def test_each_line_is_parsed_once(spark, capsys):
+    flow = spark.createDataFrame([], "origin string, origin_id long, ingest_ts timestamp, source string, "
+                                     "byte_offset long, hostname string, text string")
+    for decoded in (decode.store_rows(flow), decode.decode_payload(flow)):
+        decoded.explain(True)
+        plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        assert plan.count("parseJson(concat([,") == 1
+
+
 def test_only_whole_json_objects_decode(spark):
     use_utc(spark)
     # made-up payloads
